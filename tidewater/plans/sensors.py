@@ -46,10 +46,15 @@ def once_per_record(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["partition", "offset"])
 
 
-def decode_with_reason(feed: DataFrame) -> DataFrame:
-    """Every record once, decoded, with ``reason`` NULL for valid readings."""
+def decode_with_reason(feed: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Every record decoded, with ``reason`` NULL for valid readings.
+
+    With ``dedupe`` redelivered copies are dropped first; streams pass ``False`` and deduplicate
+    with watermarked state instead.
+    """
     doc = J.parse(F.col("value"))
-    return once_per_record(feed).select(
+    records = once_per_record(feed) if dedupe else feed
+    return records.select(
         "partition", "offset", "value", *decoded_columns(doc), sensor_checks(doc).alias("reason")
     )
 

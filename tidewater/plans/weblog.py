@@ -119,9 +119,8 @@ def _first_open_window(event_seconds: Column, mark: Column) -> Column:
     return F.when(mark.isNull(), F.lit(1)).otherwise(F.greatest(F.lit(1), opens))
 
 
-def marked_page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Page requests with their slot and the first window each may still count in."""
-    marked = with_feed_mark(load_access(spark, data_dir))
+def page_slots(marked: DataFrame) -> DataFrame:
+    """Page requests among parsed lines carrying ``mark``, with their slot and first open window."""
     pages = marked.where(is_page_request(F.col("method"), F.col("url")))
     seconds = F.unix_seconds(F.col("event_time"))
     return pages.select(
@@ -131,6 +130,22 @@ def marked_page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def marked_page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page requests of the whole feed with their slot and the first window each may still count in."""
+    return page_slots(with_feed_mark(load_access(spark, data_dir)))
+
+
+def count_slots(pages: DataFrame) -> DataFrame:
+    """Pre-aggregate page requests per (url, slot, first open window)."""
+    return pages.groupBy("url", "slot", "first_window").agg(F.count(F.lit(1)).alias("n"))
+
+
+def late_pages(pages: DataFrame) -> DataFrame:
+    """Page requests whose every window is already closed under their mark."""
+    per_window = PAGE_WINDOW_SECONDS // PAGE_SLIDE_SECONDS
+    return pages.where(F.col("first_window") > per_window).select("offset", "event_time", "url")
+
+
 def rank_page_windows(counted_slots: DataFrame, n: int = 5) -> DataFrame:
     """Top ``n`` URLs per window from per-(url, slot, first_window) counts."""
     per_window = PAGE_WINDOW_SECONDS // PAGE_SLIDE_SECONDS
@@ -152,16 +167,12 @@ def hot_pages_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     (window end no earlier than the mark minus the allowed lateness). Counts are pre-aggregated per
     (url, slot, first open window) before expansion into windows.
     """
-    pages = marked_page_requests(spark, data_dir)
-    slots = pages.groupBy("url", "slot", "first_window").agg(F.count(F.lit(1)).alias("n"))
-    return rank_page_windows(slots)
+    return rank_page_windows(count_slots(marked_page_requests(spark, data_dir)))
 
 
 def hot_pages_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page requests too late for every window they belong to (the ranking's side output)."""
-    per_window = PAGE_WINDOW_SECONDS // PAGE_SLIDE_SECONDS
-    pages = marked_page_requests(spark, data_dir)
-    return pages.where(F.col("first_window") > per_window).select("offset", "event_time", "url")
+    return late_pages(marked_page_requests(spark, data_dir))
 
 
 MARKED_PAGES_SQL = f"""
