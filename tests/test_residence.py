@@ -41,7 +41,7 @@ def test_distance_examples(spark):
 
 def test_int_field_with_text_fails_the_job(spark):
     raw = spark.createDataFrame([("250608", "61x1\t20250608")], "file_day string, line string")
-    with pytest.raises(Exception, match="not an integer"):
+    with pytest.raises(Exception, match="bad int in city_id"):
         r.type_location_lines(raw).collect()
 
 
