@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.geo import polygon_is_valid, rect_meets_polygon, ring_bounds, ring_e7
+from tidewater.operators.windows import shuffle_partitions
 
 # Cell sizes of the grid levels, in e7 units (0.01, 0.1, 1, 10 and 100 degrees).
 GRID_LEVELS_E7 = (100_000, 1_000_000, 10_000_000, 100_000_000, 1_000_000_000)
@@ -118,9 +119,11 @@ def polygon_grid_cells(polygons: DataFrame, polygon_id: str, width_e7: float, he
     j_lo = F.ceil(F.col("miny") / h) - 1
     j_hi = F.floor(F.col("maxy") / h)
     per_poly = polygons.select(polygon_id, "ring", i_lo.alias("i_lo"), i_hi.alias("i_hi"), j_lo.alias("j_lo"), j_hi.alias("j_hi"))
-    cells = per_poly.select(polygon_id, "ring", "j_lo", "j_hi", F.explode(F.sequence("i_lo", "i_hi")).alias("i")).select(
-        polygon_id, "ring", "i", F.explode(F.sequence("j_lo", "j_hi")).alias("j")
-    )
+    # Columns of cells first, spread over the cluster, then the cells of each column: a very large
+    # polygon's cells are generated and tested by many tasks, not by the one holding the polygon.
+    columns = per_poly.select(polygon_id, "ring", "j_lo", "j_hi", F.explode(F.sequence("i_lo", "i_hi")).alias("i"))
+    columns = columns.repartition(shuffle_partitions(columns))
+    cells = columns.select(polygon_id, "ring", "i", F.explode(F.sequence("j_lo", "j_hi")).alias("j"))
     x0 = F.col("i") * w
     y0 = F.col("j") * h
     hit = cells.where(rect_meets_polygon(F.col("ring"), x0, y0, x0 + w, y0 + h))

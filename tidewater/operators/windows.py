@@ -3,7 +3,8 @@
 Sliding windows multiply rows: with size/slide = n every event belongs to n windows. Instead of
 expanding raw events (what ``F.window`` with a slide does), events are first counted per key and
 *slot* (one slide long), which Spark pre-aggregates map-side, and only the much smaller slot counts
-are expanded into their n windows. A hot key therefore costs one row per slot, not one per event.
+are expanded into their n windows, after they have been clustered by key. A hot key therefore costs
+one row per slot, not one per event, and the n-fold expanded rows are never shuffled.
 """
 
 from __future__ import annotations
@@ -14,6 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    """The session's shuffle width. Used as an explicit count where a shuffle feeds an expansion:
+    adaptive execution would otherwise merge the (small) pre-expansion partitions into a few tasks
+    and run the n-fold larger expanded data on too few cores."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def epoch_slot(event_seconds: Column, slide_seconds: int) -> Column:
     """Index of the slide-long slot holding a time given in epoch seconds (floor, so negative too)."""
     return F.floor(event_seconds / F.lit(slide_seconds)).cast("long")
@@ -38,11 +46,17 @@ def sliding_window_counts(
         raise ValueError("window size must be a positive multiple of the slide")
     per_window = size_seconds // slide_seconds
     weight = F.lit(1).cast("long") if weight is None else weight
+    # Slot counts (small: one row per key and slot) are moved by key once; expanding them into
+    # windows and summing per (key, window) then needs no further exchange, because data clustered
+    # by key is also clustered by (key, window). Only compact slot rows cross the network, never
+    # the size/slide-times larger expanded rows. The count is explicit so that adaptive execution
+    # keeps the full width for the expansion.
     slots = (
         df.where(event_seconds.isNotNull())
         .groupBy(*keys, epoch_slot(event_seconds, slide_seconds).alias("_slot"))
         .agg(F.sum(weight).alias("_n"))
     )
+    slots = slots.repartition(shuffle_partitions(slots), *keys)
     ends = slots.select(
         *keys,
         F.explode(F.sequence(F.col("_slot") + 1, F.col("_slot") + per_window)).alias("_end_slot"),

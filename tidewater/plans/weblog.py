@@ -17,6 +17,7 @@ from tidewater.functions.logs import access_event_time, access_line_parses, acce
 from tidewater.operators.quarantine import ACCEPTED, first_failure, read_outcome, write_split
 from tidewater.operators.ranking import top_n_per_group
 from tidewater.operators.scan import running_aggregate
+from tidewater.operators.windows import shuffle_partitions
 from tidewater.session import job_folder
 from tidewater.tables import read_table
 
@@ -149,7 +150,9 @@ def late_pages(pages: DataFrame) -> DataFrame:
 def rank_page_windows(counted_slots: DataFrame, n: int = 5) -> DataFrame:
     """Top ``n`` URLs per window from per-(url, slot, first_window) counts."""
     per_window = PAGE_WINDOW_SECONDS // PAGE_SLIDE_SECONDS
-    expanded = counted_slots.where(F.col("first_window") <= per_window).select(
+    # Clustered by url first, so summing the expanded windows per (window, url) needs no exchange.
+    kept = counted_slots.where(F.col("first_window") <= per_window)
+    expanded = kept.repartition(shuffle_partitions(kept), "url").select(
         "url", F.explode(F.sequence(F.col("slot") + F.col("first_window"), F.col("slot") + per_window)).alias("end_slot"), "n"
     )
     counts = expanded.groupBy("end_slot", "url").agg(F.sum("n").alias("views"))
