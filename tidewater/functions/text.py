@@ -17,3 +17,18 @@ def space_words(text: Column) -> Column:
 def labelled(label: str, value: Column) -> Column:
     """``label`` followed by ``value``; NULL when the value is NULL, so the whole part drops out."""
     return F.concat(F.lit(label), value)
+
+
+def text_profile(text: Column, prefix: str, needle: str) -> list[Column]:
+    """Common text measures of one column: length, prefix and substring tests, trimmed form."""
+    return [
+        F.length(text).alias("length"),
+        text.startswith(prefix).alias("has_prefix"),
+        text.contains(needle).alias("has_needle"),
+        F.trim(text).alias("trimmed"),
+    ]
+
+
+def app_log_time(line: Column) -> Column:
+    """``yy/MM/dd-HH:mm:ss`` from an application log line ``yy/MM/dd HH:mm:ss LEVEL ...``."""
+    return F.concat_ws("-", F.split_part(line, F.lit(" "), F.lit(1)), F.split_part(line, F.lit(" "), F.lit(2)))

@@ -102,3 +102,10 @@ WITH m AS (
 SELECT msg_id, ts, keyword, text FROM k
 WHERE text IS NOT NULL AND keyword IS NOT NULL AND contains(text, keyword)
 """
+
+
+def weighted_top_words(lines: DataFrame, text: str, weight: str, n: int = 3) -> DataFrame:
+    """The ``n`` words with the largest summed weight over weighted lines (ties by word)."""
+    words = lines.select(F.explode(space_words(F.col(text))).alias("word"), F.col(weight).alias("w"))
+    totals = words.groupBy("word").agg(F.sum("w").alias("weight"))
+    return totals.orderBy(F.col("weight").desc(), F.col("word").asc()).limit(n)

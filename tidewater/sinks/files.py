@@ -70,3 +70,13 @@ def read_dated_shards(spark: SparkSession, path: str, template: T.StructType, sh
 
 def columns_of(schema: T.StructType) -> Sequence[str]:
     return [f.name for f in schema.fields]
+
+
+def typed_export(df: DataFrame, path: str, files: int | None = None, mode: str = "overwrite") -> None:
+    """Lossless typed export as Parquet; ``files`` sets the number of output files (fewer files
+    merge partitions without a shuffle, more files need one)."""
+    out = df
+    if files is not None:
+        current = df.rdd.getNumPartitions()
+        out = df.coalesce(files) if files <= current else df.repartition(files)
+    out.write.mode(mode).parquet(path)
