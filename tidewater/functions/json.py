@@ -39,3 +39,13 @@ def is_number(doc: Column, path: str) -> Column:
 def epoch_to_timestamp(n: Column, millis_from: int = 100_000_000_000) -> Column:
     """Epoch number to timestamp: values of at least ``millis_from`` are milliseconds, else seconds."""
     return F.when(n >= millis_from, F.timestamp_millis(n)).otherwise(F.timestamp_seconds(n))
+
+
+def to_json_record(*cols: str) -> Column:
+    """The named columns as one JSON object text."""
+    return F.to_json(F.struct(*cols))
+
+
+def from_json_record(text: Column, schema) -> Column:
+    """A JSON object text as a typed struct (NULL fields for missing or mistyped values)."""
+    return F.from_json(text, schema)

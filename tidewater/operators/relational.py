@@ -162,3 +162,25 @@ def semi_join_top_keys(df: DataFrame, key: str, top: DataFrame, top_key: str) ->
 def running_total(df: DataFrame, key: str, order: Sequence[str], value: str, name: str = "running") -> DataFrame:
     """Per key, the sum of ``value`` over this and all earlier rows (hot keys are sliced)."""
     return running_aggregate(df, [key], order, {name: ("sum", F.col(value))})
+
+
+def map_batches(df: DataFrame, fn, schema) -> DataFrame:
+    """Apply ``fn`` to each Arrow record batch of every partition (a per-partition user hook).
+
+    ``fn`` takes and returns ``pyarrow.RecordBatch``; batches stream through Arrow without per-row
+    Python objects.
+    """
+
+    def run(batches):
+        for batch in batches:
+            yield fn(batch)
+
+    return df.mapInArrow(run, schema)
+
+
+def co_locate(df: DataFrame, key: str, partitions: int) -> DataFrame:
+    """Hash-partition by ``key`` so later joins and aggregations on it reuse this layout.
+
+    The promise is co-location of equal keys, not a particular partition number per key.
+    """
+    return df.repartition(partitions, key)
