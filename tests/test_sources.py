@@ -1,7 +1,6 @@
 """File sources over small files the tests write themselves."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tidewater.sources import text as S
 from tidewater.sources.records import USER_BEHAVIOR_SCHEMA, read_typed_records

@@ -8,7 +8,6 @@ skipped, and writes it with Spark's text writer (one line per row, no header, no
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,10 +67,6 @@ def read_dated_shards(spark: SparkSession, path: str, template: T.StructType, sh
     return spark.read.schema(template).parquet(path).select(*[f.name for f in template.fields])
 
 
-def columns_of(schema: T.StructType) -> Sequence[str]:
-    return [f.name for f in schema.fields]
-
-
 def typed_export(df: DataFrame, path: str, files: int | None = None, mode: str = "overwrite") -> None:
     """Lossless typed export as Parquet; ``files`` sets the number of output files (fewer files
     merge partitions without a shuffle, more files need one)."""
