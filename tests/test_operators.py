@@ -59,8 +59,9 @@ def test_running_total_with_hot_key_slices(spark):
 
     df = spark.range(0, 5000).select((F.col("id") % 3 == 0).cast("int").alias("k"), F.col("id").alias("t"), F.lit(1).alias("one"))
     sliced = running_aggregate(df, ["k"], ["t"], {"n": ("sum", F.col("one"))}, rows_per_slice=100, slices=16)
+    thinned = running_aggregate(df, ["k"], ["t"], {"n": ("sum", F.col("one"))}, rows_per_slice=1000, slices=64)
     plain = running_aggregate(df, ["k"], ["t"], {"n": ("sum", F.col("one"))})
-    assert rows(sliced) == rows(plain)
+    assert rows(sliced) == rows(plain) == rows(thinned)
     assert sliced.agg(F.max("n")).first()[0] == df.where("k = 0").count()
 
 

@@ -7,8 +7,9 @@ consecutive order values and scans them in parallel:
 1. Count rows per key (map-side pre-aggregated). The ``max_hot_keys`` largest keys above
    ``rows_per_slice`` are *hot*; the hot list is bounded by ``max_hot_keys`` rows.
 2. For hot keys only, approximate quantiles of the first order column give slice boundaries
-   (``percentile_approx`` is partially aggregated, so no key is gathered in one task). Boundaries are
-   at most ``max_hot_keys * (slices - 1)`` values and are broadcast under that bound.
+   (``percentile_approx`` is partially aggregated, so no key is gathered in one task). A key of n
+   rows keeps about ``n / rows_per_slice`` of them (at most ``slices``), so the broadcast boundary
+   table is bounded by ``total rows / rows_per_slice`` values, and by ``max_hot_keys * slices``.
 3. Every row gets its slice; rows with equal first order value share a slice. A window partitioned
    by ``(key, slice)`` gives the running value inside the slice.
 4. Per-slice totals (one row per key and slice) are prefix-combined over earlier slices and joined
@@ -44,9 +45,9 @@ def running_aggregate(
     aggs: Mapping[str, tuple[str, Column]],
     *,
     inclusive: bool = True,
-    rows_per_slice: int = 2_000_000,
-    slices: int = 256,
-    max_hot_keys: int = 1000,
+    rows_per_slice: int = 1_000_000,
+    slices: int = 1024,
+    max_hot_keys: int = 10_000,
 ) -> DataFrame:
     """Add one column per entry of ``aggs``: the aggregate over this row's key, up to this row.
 
@@ -70,13 +71,17 @@ def running_aggregate(
         key_counts.orderBy(F.col("_n").desc())
         .limit(max_hot_keys)
         .where(F.col("_n") > rows_per_slice)
-        .select(*keys)
     )
     fractions = [i / slices for i in range(1, slices)]
+    # A hot key of n rows needs about n / rows_per_slice slices: keep every step-th quantile of the
+    # fine grid, so the broadcast boundary table holds about (all rows / rows_per_slice) values.
+    needed = F.least(F.lit(slices), F.ceil(F.first("_n") / F.lit(rows_per_slice)))
+    step = F.ceil(F.lit(slices) / needed)
+    fine = F.percentile_approx(F.col(lead), fractions, 10_000)
     bounds = (
-        work.join(F.broadcast(hot), keys, "left_semi")
+        work.join(F.broadcast(hot), keys)
         .groupBy(*keys)
-        .agg(F.array_distinct(F.percentile_approx(F.col(lead), fractions, 10_000)).alias("_bounds"))
+        .agg(F.array_distinct(F.filter(fine, lambda b, i: (i + 1) % step == 0)).alias("_bounds"))
     )
     sliced = work.join(F.broadcast(bounds), keys, "left").withColumn(
         "_slice",
