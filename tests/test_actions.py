@@ -40,6 +40,7 @@ def test_sliding_lists_example(spark):
 
 
 def test_short_line_is_quarantined_not_parsed(spark):
+    # Action lines made up for the test: one well formed, one cut short.
     good = "2025-06-06_1_s_1_2025-06-06 05:26:21_null_-1_-1_1,1,_null_null_null_17"
     raw = spark.createDataFrame([(good,), ("2025-06-06_1_s_1_x_y_z",)], "line string")
     rows = a.parse_actions(raw).collect()

@@ -71,6 +71,7 @@ def test_weighted_top_words(spark):
 
 
 def test_manifest_runs_waiting_tasks_of_groups(spark):
+    # Sync tasks and tables made up for the test.
     db = embedded_derby(f"{job_folder(spark, 'manifest-test')}/db", spark)
     jdbc_write(spark.createDataFrame([(1, "old")], "k int, v string"), db, "T1", mode="overwrite")
     schema = (

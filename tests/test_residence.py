@@ -40,6 +40,7 @@ def test_distance_examples(spark):
 
 
 def test_int_field_with_text_fails_the_job(spark):
+    # A location line made up for the test, deliberately corrupted in its city field.
     raw = spark.createDataFrame([("250608", "61x1\t20250608")], "file_day string, line string")
     with pytest.raises(Exception, match="bad int in city_id"):
         r.type_location_lines(raw).collect()

@@ -23,6 +23,7 @@ def test_lines_and_whole_files(spark, tmp_path):
 
 
 def test_field_map_keeps_positions_and_nulls(spark, tmp_path):
+    # Location lines made up for the test, with empty and missing fields.
     p = write(tmp_path / "f.txt", "6101\tx\t\t12\n6102\t\t\t\n6103\n")
     got = sorted(tuple(r) for r in S.field_map_scan(spark, p, FIELD_MAP).collect())
     assert got == [(6101, "x", 12), (6102, None, None), (6103, None, None)]
@@ -53,12 +54,14 @@ def test_missing_input_is_an_empty_table(spark, tmp_path):
 
 
 def test_typed_delimited_records_have_no_quoting(spark, tmp_path):
+    # Behaviour records made up for the test, one with a stray quote and one malformed.
     p = write(tmp_path / "ub.csv", '1,2,3,"pv,10\n4,5,,buy,x\n')
     rows = read_typed_records(spark, p, USER_BEHAVIOR_SCHEMA, fmt="csv").collect()
     assert [tuple(r) for r in rows] == [(1, 2, 3, '"pv', 10), (4, 5, None, "buy", None)]
 
 
 def test_delimited_view_from_ddl(spark, tmp_path):
+    # User records made up for the test.
     p = write(tmp_path / "users.txt", "1\tjoe\t30\n2\tann\t41\n")
     df = S.delimited_view(spark, "users", p, "id INT, name STRING, age INT", sep="\t")
     assert spark.sql("SELECT name FROM users WHERE age > 35").first().name == "ann"

@@ -32,6 +32,7 @@ def db(spark):
 
 
 def _days(spark, rows):
+    """Target and source rows made up for the tests."""
     return spark.createDataFrame(rows, "day int, v string")
 
 
