@@ -14,6 +14,7 @@ CASES = [
     (a.session_category_paths, a.SESSION_CATEGORY_PATHS_SQL),
     (a.order_pay_gap, a.ORDER_PAY_GAP_SQL),
     (a.session_click_windows, a.SESSION_CLICK_WINDOWS_SQL),
+    (a.session_action_cogroup, a.SESSION_ACTION_COGROUP_SQL),
 ]
 
 

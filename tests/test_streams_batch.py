@@ -17,6 +17,7 @@ CASES = [
     (goods.order_goods_interval_join, goods.ORDER_GOODS_INTERVAL_JOIN_SQL),
     (goods.goods_order_coverage, goods.GOODS_ORDER_COVERAGE_SQL),
     (goods.goods_messages, goods.GOODS_MESSAGES_SQL),
+    (sensors.sensor_late_readings, sensors.SENSOR_LATE_READINGS_SQL),
 ]
 
 

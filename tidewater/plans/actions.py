@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.logs import ACTION_COLUMNS, ACTION_FIELDS, action_columns, action_line_parts
 from tidewater.operators.quarantine import ACCEPTED, first_failure, read_outcome, write_split
 from tidewater.operators.ranking import top_n, top_n_per_group
+from tidewater.operators.relational import cogroup
 from tidewater.operators.scan import running_aggregate
 from tidewater.session import job_folder
 from tidewater.tables import read_table
@@ -307,3 +308,29 @@ l AS (SELECT session_id, list(click_product ORDER BY action_time NULLS FIRST, cl
 k AS (SELECT session_id, l, unnest(range(1, CAST(greatest(1, ceil((len(l) - 2) / 2)) AS BIGINT) + 1)) AS k FROM l)
 SELECT session_id, CAST(k AS INTEGER) AS window_no, list_slice(l, 2 * k - 1, 2 * k + 2) AS products FROM k
 """
+
+
+def session_action_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per session, its clicked, ordered and paid categories side by side (each sorted, repeats
+    kept, empty when the session has none), as one cogroup over three keyed sides."""
+    actions = load_actions(spark, data_dir)
+    clicked = actions.where(F.col("click_category").isNotNull()).select(
+        "session_id", F.col("click_category").alias("value")
+    )
+    ordered = actions.select("session_id", F.explode("order_categories").alias("value"))
+    paid = actions.select("session_id", F.explode("pay_categories").alias("value"))
+    return cogroup("session_id", {"clicked": clicked, "ordered": ordered, "paid": paid})
+
+
+SESSION_ACTION_COGROUP_SQL = f"""
+WITH a AS ({ACTION_PARSE_SQL}), e AS (
+  SELECT session_id, click_category AS v, 'c' AS side FROM a WHERE click_category IS NOT NULL
+  UNION ALL SELECT session_id, unnest(order_categories), 'o' FROM a
+  UNION ALL SELECT session_id, unnest(pay_categories), 'p' FROM a
+)
+SELECT session_id,
+       list_sort(coalesce(list(v) FILTER (WHERE side = 'c'), CAST([] AS VARCHAR[]))) AS clicked,
+       list_sort(coalesce(list(v) FILTER (WHERE side = 'o'), CAST([] AS VARCHAR[]))) AS ordered,
+       list_sort(coalesce(list(v) FILTER (WHERE side = 'p'), CAST([] AS VARCHAR[]))) AS paid
+FROM e GROUP BY session_id
+"""

@@ -55,7 +55,7 @@ def decode_with_reason(feed: DataFrame, dedupe: bool = True) -> DataFrame:
     doc = J.parse(F.col("value"))
     records = once_per_record(feed) if dedupe else feed
     return records.select(
-        "partition", "offset", "value", *decoded_columns(doc), sensor_checks(doc).alias("reason")
+        "partition", "offset", "recv_time", "value", *decoded_columns(doc), sensor_checks(doc).alias("reason")
     )
 
 
@@ -155,3 +155,29 @@ SELECT sensor_id, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS readin
        arg_max(ts, struct_pack(t := temperature, n := -epoch_us(ts))) AS max_ts
 FROM r GROUP BY ALL
 """
+
+
+LATE_AFTER_SECONDS = 600
+
+
+def sensor_late_readings(spark: SparkSession, data_dir: str, late_after: int = LATE_AFTER_SECONDS) -> DataFrame:
+    """Per sensor and UTC day of the reading: readings, readings received more than ``late_after``
+    seconds after their own time, and the largest receipt delay in seconds."""
+    decoded = decode_with_reason(read_table(spark, data_dir, "sensor_feed")).where(F.col("reason").isNull())
+    delay = F.unix_micros("recv_time") - F.unix_micros("ts")
+    return decoded.groupBy("sensor_id", utc_day_of(F.col("ts")).alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if(delay > late_after * 1_000_000).alias("late_readings"),
+        F.floor(F.max(delay) / F.lit(1_000_000)).cast("long").alias("max_delay_seconds"),
+    )
+
+
+SENSOR_LATE_READINGS_SQL = f"""
+WITH r AS ({SENSOR_DECODE_SQL}),
+t AS (SELECT DISTINCT partition, "offset", recv_time FROM sensor_feed),
+j AS (SELECT r.*, epoch_us(t.recv_time) - epoch_us(r.ts) AS delay_us FROM r JOIN t USING (partition, "offset"))
+SELECT sensor_id, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS readings,
+       count(*) FILTER (WHERE delay_us > 600000000) AS late_readings,
+       CAST(floor(max(delay_us) / 1000000) AS BIGINT) AS max_delay_seconds
+FROM j GROUP BY ALL
+"""
