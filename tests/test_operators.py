@@ -94,3 +94,12 @@ def test_map_merges(spark):
     r = df.select(C.map_merge_add(F.col("x"), F.col("y")).alias("add"), C.map_merge_right_wins(F.col("x"), F.col("y")).alias("rw")).first()
     assert r.add == {"a": 7, "b": 5, "c": 15, "d": 3}
     assert r.rw == {"a": 6, "b": 2, "c": 9, "d": 3}
+
+
+def test_cluster_conf_scales_with_input():
+    from tidewater.session import cluster_conf
+
+    small = cluster_conf(10 * 1024**2, 8)
+    big = cluster_conf(100 * 1024**4, 8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600

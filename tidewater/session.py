@@ -64,3 +64,25 @@ def ensure_folder(spark: SparkSession, path: str) -> None:
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         fs.mkdirs(hpath)
+
+
+def cluster_conf(input_bytes: int, cores: int, partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Shuffle and scan sizing for a job reading about ``input_bytes`` on ``cores`` task slots.
+
+    Scans split files into ``partition_bytes`` pieces; shuffles start with enough partitions that
+    each holds about ``partition_bytes`` of the input (at least two waves of all cores), and adaptive
+    execution then merges small ones and splits skewed ones at run time. For 100 TB on 1,000
+    executors of 8 cores this gives about 400,000 shuffle partitions of 256 MiB, each comfortably
+    inside an executor's memory and spilling rather than failing when a key is hot.
+    """
+    shuffle = max(2 * cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    }
