@@ -43,3 +43,14 @@ def test_sharded_write_and_scan(spark):
     assert sorted(r.v for r in sharded_scan(reads).collect()) == ["a", "b", "c"]
     registry = spark.createDataFrame([(k,) for k in shards], "city_id int")
     assert [r.v for r in unrouted_rows(rows, registry).collect()] == ["lost"]
+
+
+def test_query_scan_runs_in_the_database(spark):
+    from tidewater.sinks.jdbc import jdbc_write
+    from tidewater.sources.jdbc import jdbc_query_scan
+
+    db = embedded_derby(f"{job_folder(spark, 'query-scan-test')}/db", spark)
+    jdbc_write(spark.createDataFrame([(1, 10), (2, 20), (3, 30)], "k int, v int"), db, "KV", mode="overwrite")
+    got = jdbc_query_scan(spark, db, 'SELECT "k", "v" * 2 AS "w" FROM KV WHERE "k" > 1')
+    assert sorted(tuple(r) for r in got.collect()) == [(2, 40), (3, 60)]
+    assert jdbc_query_scan(spark, db, table="KV").count() == 3

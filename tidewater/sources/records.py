@@ -50,3 +50,20 @@ def read_typed_records(
 def read_user_behavior(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The shop behaviour log with its fixed five-column schema (comma-separated when text)."""
     return read_typed_records(spark, path, USER_BEHAVIOR_SCHEMA, fmt=fmt, sep=",")
+
+
+def local_rows(spark: SparkSession, rows: list[tuple], schema: T.StructType | str) -> DataFrame:
+    """Literal rows as a table with a declared schema (for small reference lists and tests)."""
+    return spark.createDataFrame(rows, schema)
+
+
+def read_typed_stream(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",", files_per_batch: int = 1) -> DataFrame:
+    """A folder of delimited record files as a stream with the fixed schema (no header, no quoting)."""
+    return (
+        spark.readStream.schema(schema)
+        .option("sep", sep)
+        .option("header", "false")
+        .option("quote", "\u0000")
+        .option("maxFilesPerTrigger", files_per_batch)
+        .csv(path)
+    )

@@ -83,3 +83,30 @@ def running_min_stream(readings: DataFrame, order: Sequence[str] = ("offset", "p
         GroupStateTimeout.NoTimeout,
     )
     return out.select("partition", "offset", "sensor_id", F.timestamp_micros("ts_us").alias("ts"), "min_temperature")
+
+
+def _running_sum(key, chunks: Iterator[pd.DataFrame], state: GroupState, order: Sequence[str], value: str, out: str):
+    pdf = pd.concat(list(chunks), ignore_index=True).sort_values(list(order), kind="stable")
+    carry = state.get[0] if state.exists else 0
+    totals = carry + pdf[value].fillna(0).astype("int64").cumsum().to_numpy()
+    state.update((int(totals[-1]),))
+    pdf[out] = totals
+    yield pdf
+
+
+def running_sum_stream(
+    rows: DataFrame, key: str, order: Sequence[str], value: str, out: str = "running", out_schema: str | None = None
+) -> DataFrame:
+    """Per row, the sum of ``value`` (NULL as 0) over this and all earlier rows of its key in
+    ``order``, carried across batches in the state store. Rows must arrive in ``order`` across
+    batches; inside a batch they are sorted."""
+    schema = out_schema or ", ".join(
+        [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields] + [f"`{out}` bigint"]
+    )
+    return rows.groupBy(key).applyInPandasWithState(
+        lambda k, it, s: _running_sum(k, it, s, order, value, out),
+        schema,
+        "total long",
+        "append",
+        GroupStateTimeout.NoTimeout,
+    )
