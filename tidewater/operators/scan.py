@@ -75,7 +75,7 @@ def running_aggregate(
     fractions = [i / slices for i in range(1, slices)]
     # A hot key of n rows needs about n / rows_per_slice slices: keep every step-th quantile of the
     # fine grid, so the broadcast boundary table holds about (all rows / rows_per_slice) values.
-    needed = F.least(F.lit(slices), F.ceil(F.first("_n") / F.lit(rows_per_slice)))
+    needed = F.least(F.lit(slices), F.ceil(F.max("_n") / F.lit(rows_per_slice)))
     step = F.ceil(F.lit(slices) / needed)
     fine = F.percentile_approx(F.col(lead), fractions, 10_000)
     bounds = (
@@ -95,6 +95,9 @@ def running_aggregate(
         *[_COMBINE[kind](F.col(f"_v_{name}")).over(local_w).alias(f"_l_{name}") for name, (kind, _) in aggs.items()],
     )
 
+    # Slice totals are aggregated from the sliced input with map-side partial aggregation over
+    # just the key, slice and value columns (cheaper than re-deriving them from the windowed rows,
+    # whose exchange carries every column and could not be shared after column pruning).
     totals = sliced.groupBy(*keys, "_slice").agg(
         *[_COMBINE[kind](F.col(f"_v_{name}")).alias(f"_t_{name}") for name, (kind, _) in aggs.items()]
     )
