@@ -97,3 +97,12 @@ def test_manifest_runs_waiting_tasks_of_groups(spark):
     status = {r.guid: r.status for r in run_manifest(spark, tasks, [1], read_source, lambda t: db).collect()}
     assert status == {"a": DONE, "b": INVALID}
     assert rows_of_spark(jdbc_table_scan(spark, db, "T1", pushdown=False)) == [(2, "new")]
+
+
+def test_dated_location_fills_run_values():
+    assert pipeline.dated_location("/data/{provider}/loc_dd_{date}", "250608") == "/data/yd/loc_dd_250608"
+    assert pipeline.dated_location("t_{date}", provider="x").startswith("t_")
+
+
+def test_grid_cover_size_zero_gives_no_cells(spark, sf001):
+    assert residence.polygon_grid_cover(spark, sf001, size=0).count() == 0

@@ -23,6 +23,16 @@ from tidewater.sinks.files import read_dated_shards, write_dated_shards
 from tidewater.tables import read_table
 
 
+DEFAULT_PROVIDER = "yd"
+
+
+def dated_location(template: str, run_key: str | None = None, provider: str = DEFAULT_PROVIDER) -> str:
+    """Fill a location or table-name template's ``{date}`` (``yyMMdd``, default today in UTC) and
+    ``{provider}``; run values choose where data lives, they are never pasted into SQL text."""
+    key = run_key or dt.datetime.now(dt.timezone.utc).strftime("%y%m%d")
+    return template.format(date=key, provider=provider)
+
+
 @dataclass(frozen=True)
 class Source:
     name: str
