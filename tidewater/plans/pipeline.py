@@ -22,7 +22,6 @@ from tidewater.session import job_folder
 from tidewater.sinks.files import read_dated_shards, write_dated_shards
 from tidewater.tables import read_table
 
-
 DEFAULT_PROVIDER = "yd"
 
 
@@ -111,7 +110,7 @@ CELL_SOURCE_SQL = "SELECT eci, cell_lon, cell_lat FROM cell WHERE coverage_type
 def residence_pipeline(data_dir: str, out_root: str, run_date: dt.date, target_schema) -> Pipeline:
     """The residence daily job as a spec: two sources with derived views, one SQL step, and the
     dated target split per city."""
-    target = f"{out_root}/residence_ru1_near_cell_{run_date:%y%m%d}"
+    target = dated_location(f"{out_root}/residence_ru1_near_cell_{{date}}", f"{run_date:%y%m%d}")
     return Pipeline(
         sources=[
             Source("residence", lambda s: read_table(s, data_dir, "residence_daily"), RESIDENCE_SOURCE_SQL),
