@@ -3,7 +3,6 @@
 from fractions import Fraction as Q
 
 import pytest
-from pyspark.sql import functions as F
 
 from tidewater.operators.spatial import polygon_grid_cells, prepare_polygons, rectangles_meeting_polygons
 
