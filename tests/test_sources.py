@@ -72,3 +72,22 @@ def test_socket_source_is_a_stream(spark):
     from tidewater.sources.streams import socket_lines
 
     assert socket_lines(spark, "localhost", 9).isStreaming
+
+
+def test_delimited_stream_as_sql_view(spark, tmp_path):
+    from tidewater.session import job_folder
+    from tidewater.sources.records import read_typed_stream
+    from tidewater.streaming.replay import run_to_end
+
+    # Behaviour records made up for the test, in two files of a landing folder.
+    write(tmp_path / "land" / "a.csv", "1,10,3,pv,100\n2,11,3,buy,101\n")
+    write(tmp_path / "land" / "b.csv", "3,10,3,pv,102\n")
+    read_typed_stream(spark, str(tmp_path / "land"), USER_BEHAVIOR_SCHEMA).createOrReplaceTempView("ub_stream")
+    views = spark.sql("SELECT user_id, item_id FROM ub_stream WHERE behavior = 'pv'")
+    assert views.isStreaming
+    root = job_folder(spark, "sql-stream-test")
+    run_to_end(
+        lambda: views.writeStream.format("parquet").option("path", f"{root}/out").option("checkpointLocation", f"{root}/cp")
+        .trigger(availableNow=True).start()
+    )
+    assert sorted(tuple(r) for r in spark.read.parquet(f"{root}/out").collect()) == [(1, 10), (3, 10)]
