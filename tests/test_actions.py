@@ -15,6 +15,7 @@ CASES = [
     (a.order_pay_gap, a.ORDER_PAY_GAP_SQL),
     (a.session_click_windows, a.SESSION_CLICK_WINDOWS_SQL),
     (a.session_action_cogroup, a.SESSION_ACTION_COGROUP_SQL),
+    (a.session_funnel, a.SESSION_FUNNEL_SQL),
 ]
 
 

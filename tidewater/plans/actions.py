@@ -334,3 +334,46 @@ SELECT session_id,
        list_sort(coalesce(list(v) FILTER (WHERE side = 'p'), CAST([] AS VARCHAR[]))) AS paid
 FROM e GROUP BY session_id
 """
+
+
+FUNNEL_STEPS = ("first_search", "first_click", "first_order", "first_pay")
+
+
+def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per session, when it first searched, clicked, ordered and paid, and the funnel depth: how
+    many of these steps happened, in this order, from the first on (a step counts only if it is not
+    earlier than the step before it). One partially aggregated pass over the actions."""
+    actions = load_actions(spark, data_dir)
+    t = F.col("action_time")
+    firsts = actions.groupBy("session_id").agg(
+        F.min(F.when(F.col("search_keyword").isNotNull(), t)).alias("first_search"),
+        F.min(F.when(F.col("click_category").isNotNull(), t)).alias("first_click"),
+        F.min(F.when(F.col("order_categories").isNotNull(), t)).alias("first_order"),
+        F.min(F.when(F.col("pay_categories").isNotNull(), t)).alias("first_pay"),
+    )
+    reached = F.col(FUNNEL_STEPS[0]).isNotNull()
+    depth = F.when(reached, F.lit(1)).otherwise(F.lit(0))
+    for prev, step in zip(FUNNEL_STEPS, FUNNEL_STEPS[1:]):
+        reached = reached & F.col(step).isNotNull() & (F.col(step) >= F.col(prev))
+        depth = depth + F.when(reached, F.lit(1)).otherwise(F.lit(0))
+    return firsts.select("session_id", *FUNNEL_STEPS, depth.cast("int").alias("depth"))
+
+
+SESSION_FUNNEL_SQL = f"""
+WITH a AS ({ACTION_PARSE_SQL}),
+f AS (
+  SELECT session_id,
+         min(action_time) FILTER (WHERE search_keyword IS NOT NULL) AS first_search,
+         min(action_time) FILTER (WHERE click_category IS NOT NULL) AS first_click,
+         min(action_time) FILTER (WHERE order_categories IS NOT NULL) AS first_order,
+         min(action_time) FILTER (WHERE pay_categories IS NOT NULL) AS first_pay
+  FROM a GROUP BY session_id
+)
+SELECT *, CAST(CASE
+    WHEN first_search IS NULL THEN 0
+    WHEN first_click IS NULL OR first_click < first_search THEN 1
+    WHEN first_order IS NULL OR first_order < first_click THEN 2
+    WHEN first_pay IS NULL OR first_pay < first_order THEN 3
+    ELSE 4 END AS INTEGER) AS depth
+FROM f
+"""
