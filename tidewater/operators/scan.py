@@ -5,7 +5,9 @@ third of the data then runs in one task. ``running_aggregate`` splits such hot k
 consecutive order values and scans them in parallel:
 
 1. Count rows per key (map-side pre-aggregated). The ``max_hot_keys`` largest keys above
-   ``rows_per_slice`` are *hot*; the hot list is bounded by ``max_hot_keys`` rows.
+   ``rows_per_slice`` are *hot*; the hot list is bounded by ``max_hot_keys`` rows. Every other key
+   is still computed exactly, in one window partition of its own (none of them is larger than the
+   smallest hot key); the bound only limits which keys are split.
 2. For hot keys only, approximate quantiles of the first order column give slice boundaries
    (``percentile_approx`` is partially aggregated, so no key is gathered in one task). A key of n
    rows keeps about ``n / rows_per_slice`` of them (at most ``slices``), so the broadcast boundary

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.dates import utc_day_of_seconds
 from tidewater.operators.quarantine import ACCEPTED, first_failure, read_outcome, write_split
 from tidewater.operators.ranking import top_n_per_group
 from tidewater.operators.windows import sliding_window_counts
@@ -61,7 +62,7 @@ WITH kept AS (
   SELECT item_id, ts FROM user_behavior WHERE behavior = 'pv' AND ts IS NOT NULL
 ), per_window AS (
   SELECT item_id, (CAST(floor(ts / 300) AS BIGINT) + i) * 300 AS end_s
-  FROM kept CROSS JOIN range(1, 13) AS r(i)
+  FROM (SELECT item_id, ts, unnest(range(1, 13)) AS i FROM kept)
 ), counted AS (
   SELECT end_s, item_id, count(*) AS views FROM per_window GROUP BY end_s, item_id
 ), ranked AS (
@@ -76,7 +77,7 @@ WITH kept AS (
   SELECT item_id, ts FROM user_behavior WHERE behavior = 'pv' AND ts IS NOT NULL
 ), per_window AS (
   SELECT item_id, (CAST(floor(ts / 300) AS BIGINT) + i) * 300 AS end_s
-  FROM kept CROSS JOIN range(1, 13) AS r(i)
+  FROM (SELECT item_id, ts, unnest(range(1, 13)) AS i FROM kept)
 )
 SELECT item_id, to_timestamp(end_s) AS window_end, count(*) AS views FROM per_window GROUP BY item_id, end_s
 """
@@ -114,15 +115,10 @@ WHERE category_id IS NOT NULL AND ts IS NOT NULL AND behavior IN ('pv', 'buy', '
 """
 
 
-def utc_day_of_epoch_seconds(seconds):
-    """UTC calendar date of an epoch-seconds value, independent of the session time zone."""
-    return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
-
-
 def behavior_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per UTC day and raw behaviour value (variants and blanks are their own groups)."""
     ub = load_behavior(spark, data_dir)
-    return ub.groupBy(utc_day_of_epoch_seconds(F.col("ts")).alias("day"), "behavior").agg(
+    return ub.groupBy(utc_day_of_seconds(F.col("ts")).alias("day"), "behavior").agg(
         F.count(F.lit(1)).alias("events")
     )
 

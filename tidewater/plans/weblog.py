@@ -187,7 +187,7 @@ FROM m WHERE {PAGE_FILTER_SQL}
 
 HOT_PAGES_SQL = f"""
 WITH k AS ({MARKED_PAGES_SQL}),
-w AS (SELECT url, (slot + i) * 5 AS end_s, mark FROM k CROSS JOIN range(1, 121) AS r(i)),
+w AS (SELECT url, (slot + i) * 5 AS end_s, mark FROM (SELECT url, slot, mark, unnest(range(1, 121)) AS i FROM k)),
 c AS (SELECT end_s, url, count(*) AS views FROM w
       WHERE mark IS NULL OR end_s >= epoch(mark) - 60 GROUP BY end_s, url),
 r AS (SELECT *, row_number() OVER (PARTITION BY end_s ORDER BY views DESC, url) AS rank FROM c)
