@@ -5,12 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.languages import default_vocabulary, held_out, train_languages, with_language
 from tidewater.llm.leaks import find_leaks
 from tidewater.llm.mixing import count_words, mix
 from tidewater.llm.sharding import interleave
 from tidewater.tables import read_table
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by a model that learned from the four fifths not held out."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", held_out(F.col("doc_id")).alias("held_out"))
+    model = train_languages(docs.filter("not held_out"), default_vocabulary())
+    return with_language(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mixture takes whose sources weigh 1, 2, 3 in turn."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", count_words(F.col("text")).alias("words"))

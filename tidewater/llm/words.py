@@ -15,8 +15,8 @@ import pyarrow as pa
 CHUNK_BYTES, CHUNK_ROWS = 1 << 20, 1 << 16
 _MIX_A, _MIX_B = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _BASE = 0x9E3779B97F4A7C15
-_SPACE = np.zeros(256, bool)
-_SPACE[[32, 9, 10, 11, 12, 13]] = True
+SPACE = np.zeros(256, bool)
+SPACE[[32, 9, 10, 11, 12, 13]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -66,26 +66,43 @@ def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int
         row = end
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all words of a slice, and for each row the number of words before it.
+def word_spans(data: np.ndarray, offsets: np.ndarray, space: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the words of a slice start and end, and for each row the number of words before it.
 
-    With ``lower``, the letters A to Z count as a to z.
+    ``space`` tells for each byte whether it separates words.
     """
     if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    solid = ~_SPACE[data]
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
+    solid = ~space[data]
     begins = solid.copy()
     begins[1:] &= ~solid[:-1]
     heads = offsets[:-1][offsets[:-1] < len(data)]
     begins[heads] = solid[heads]
     ends = solid.copy()
     ends[:-1] &= ~solid[1:] | begins[1:]
-    start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    up, down = powers(len(data) + 1)
+    start = np.flatnonzero(begins)
+    return start, np.flatnonzero(ends) + 1, np.searchsorted(start, offsets)
+
+
+def prefix_sums(data: np.ndarray) -> np.ndarray:
+    """What ``range_hashes`` needs to hash any range of ``data``."""
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE[_LOWER[data] if lower else data] * up[:-1], out=total[1:])
-    hashes = mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))
-    return hashes, np.searchsorted(start, offsets)
+    np.cumsum(_BYTE[data] * powers(len(data) + 1)[0][:-1], out=total[1:])
+    return total
+
+
+def range_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the byte ranges from ``start`` to ``end``."""
+    return mix((sums[end] - sums[start]) * powers(len(sums))[1][start] + (end - start).astype(np.uint64))
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words of a slice, and for each row the number of words before it.
+
+    With ``lower``, the letters A to Z count as a to z.
+    """
+    start, end, first = word_spans(data, offsets)
+    return range_hashes(prefix_sums(_LOWER[data] if lower else data), start, end), first
 
 
 def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
