@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidewater.llm.languages import default_vocabulary, held_out, train_languages, with_language
 from tidewater.llm.leaks import find_leaks
 from tidewater.llm.mixing import count_words, mix
+from tidewater.llm.repeats import without_repeats
 from tidewater.llm.sharding import interleave
 from tidewater.tables import read_table
 
@@ -35,6 +36,12 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats 20 words or more of an earlier one, and a digest of what is left."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return without_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that contain an item of ``benchmark``, with the item and how much of it they hold."""
     return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
