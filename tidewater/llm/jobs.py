@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.jaccard import join_documents
 from tidewater.llm.languages import default_vocabulary, held_out, train_languages, with_language
 from tidewater.llm.leaks import find_leaks
 from tidewater.llm.mixing import count_words, mix
@@ -27,6 +28,11 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its number of shingles and the group of near copies that it belongs to."""
+    return join_documents(read_table(spark, data_dir, "documents"))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in 16 shards of one mixture, whose row counts differ by one at most."""
     text = F.coalesce("text", F.lit(""))
