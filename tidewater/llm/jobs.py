@@ -10,7 +10,10 @@ from tidewater.llm.languages import default_vocabulary, held_out, train_language
 from tidewater.llm.leaks import find_leaks
 from tidewater.llm.mixing import count_words, mix
 from tidewater.llm.repeats import without_repeats
+from tidewater.llm.secrets import KINDS as SECRETS
+from tidewater.llm.secrets import find_secrets
 from tidewater.llm.sharding import interleave
+from tidewater.llm.spans import count_kind, joined
 from tidewater.tables import read_table
 
 
@@ -42,6 +45,14 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds passwords, keys and other secrets: counts, and spans in code points."""
+    found = find_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    known = F.filter("secrets", lambda s: s["kind"] < 3)
+    return found.select("doc_id", *(count_kind(F.col("secrets"), k).alias(f"n_{SECRETS[k]}") for k in range(3)),
+                        F.sha2(joined(known, SECRETS, False), 256).alias("base_sha256"), joined(F.col("secrets"), SECRETS, False).alias("spans"))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats 20 words or more of an earlier one, and a digest of what is left."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
