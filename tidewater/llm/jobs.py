@@ -9,6 +9,8 @@ from tidewater.llm.jaccard import join_documents
 from tidewater.llm.languages import default_vocabulary, held_out, train_languages, with_language
 from tidewater.llm.leaks import find_leaks
 from tidewater.llm.mixing import count_words, mix
+from tidewater.llm.personal import KINDS as PERSONAL
+from tidewater.llm.personal import find_personal
 from tidewater.llm.repeats import without_repeats
 from tidewater.llm.secrets import KINDS as SECRETS
 from tidewater.llm.secrets import find_secrets
@@ -59,6 +61,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return without_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data: counts by format, and spans in code points."""
+    found = find_personal(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    known = F.filter("personal", lambda s: s["kind"] < 4)
+    return found.select("doc_id", *(count_kind(F.col("personal"), k).alias(f"n_{PERSONAL[k]}") for k in range(4)),
+                        F.sha2(joined(known, PERSONAL, True), 256).alias("base_sha256"), joined(F.col("personal"), PERSONAL, True).alias("spans"))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that contain an item of ``benchmark``, with the item and how much of it they hold."""
     return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
