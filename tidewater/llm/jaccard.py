@@ -248,3 +248,27 @@ def join_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     least = placed.filter("n > 0").groupBy("component").agg(F.min("id").alias("least"))
     return placed.join(least, "component", "left").select(
         F.col("id").alias(doc_id), F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("least")).otherwise(F.col("id")).alias("component_id"))
+
+
+def one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", share: float = SHARE, group_sets: int = GROUP_SETS) -> DataFrame:
+    """The documents without near copies: of each component the one of smallest id stays, whole as it came.
+
+    Equal ids go by a hash of the text; of rows with the same id and text one stays. Documents without words all stay.
+    """
+    own, mark, place = (free_name(docs, f"copy_{c}") for c in ("id", "hash", "place"))
+    schema = StructType([StructField("id", docs.schema[doc_id].dataType)]).add("hash", "long").add("sign", "long").add("n", "long")
+
+    def sign_texts(batches):
+        for batch in batches:
+            for found in _signatures(iter([batch.select([0, 2])])):
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *found.columns[1:]], names=schema.names)
+
+    members = stored(docs.select(doc_id, F.xxhash64(text), text).mapInArrow(sign_texts, schema), "jaccard-members").filter("n > 0")
+    placed = members.join(similar_sets(docs, text, share, group_sets), F.col("sign") == F.col("node"), "left")
+    best = F.min(F.struct(F.col("id").isNull(), F.col("id").alias(own), F.col("hash").alias(mark)))
+    kept = placed.groupBy(F.coalesce("component", "sign").alias("component")).agg(best.alias("best")).select(f"best.{own}", f"best.{mark}")
+    keyed = docs.withColumn(place, F.xxhash64(text))
+    wordless = ~F.coalesce(F.rlike(F.col(text), F.lit(r"[^\x20\x09-\x0D]")), F.lit(False))
+    chosen = keyed.join(kept, keyed[doc_id].eqNullSafe(kept[own]) & (keyed[place] == kept[mark]), "left").filter(kept[mark].isNotNull() | wordless)
+    first = F.row_number().over(Window.partitionBy(doc_id, place).orderBy(F.lit(0)))
+    return chosen.withColumn(own, first).filter((F.col(own) == 1) | wordless).select(*docs.columns)
