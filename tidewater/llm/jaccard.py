@@ -81,40 +81,51 @@ def _pack(parts: int):
     return pack
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each set, its shingles in this part that another set has too, and how many sets have them."""
-    kinds, packed = [np.int64, np.uint32, np.uint32, np.uint32, np.uint8], []
-    for batch in batches:
-        for part, *row in zip(*(c.to_pylist() for c in batch.columns)):
-            signs, sizes, counts, low, high = (np.frombuffer(x, k) for x, k in zip(row, kinds))
-            packed.append((signs, sizes, counts, (np.uint64(part) << np.uint64(40)) | (high.astype(np.uint64) << np.uint64(32)) | low))
-    if not packed:
-        return
-    signs, sizes, counts, tokens = (np.concatenate(x) for x in zip(*packed))
-    packed.clear()
-    own = np.repeat(np.arange(len(signs), dtype=np.int32), counts)
+def _shared(tokens: np.ndarray, own: np.ndarray, signs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shingles that several sets hold: shingle, owner and number of sets, once for each of these sets."""
     order = np.argsort(tokens)
     tokens, own = tokens[order], own[order]
-    heads = np.flatnonzero(np.r_[True, tokens[1:] != tokens[:-1]])
-    low, high = np.minimum.reduceat(signs[own], heads), np.maximum.reduceat(signs[own], heads)
-    shared = np.repeat(low != high, np.diff(np.r_[heads, len(tokens)]))
-    tokens, own = tokens[shared], own[shared]
+    heads = np.flatnonzero(np.r_[True, tokens[1:] != tokens[:-1]])[: len(tokens)]
+    if len(heads):
+        low, high = np.minimum.reduceat(signs[own], heads), np.maximum.reduceat(signs[own], heads)
+        shared = np.repeat(low != high, np.diff(np.r_[heads, len(tokens)]))
+        tokens, own = tokens[shared], own[shared]
     # A set may arrive from several slices; it holds a shingle once.
     order = np.lexsort((signs[own], tokens))
     tokens, own = tokens[order], own[order]
     new = np.r_[True, (tokens[1:] != tokens[:-1]) | (signs[own][1:] != signs[own][:-1])][: len(tokens)]
     tokens, own = tokens[new], own[new]
     _, which, sets = np.unique(tokens, return_inverse=True, return_counts=True)
+    return tokens, own, sets[which].astype(np.uint32)
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each set, its shingles in this part that another set has too, and how many sets have them."""
+    kinds, packed = [np.int64, np.uint32, np.uint32, np.uint32, np.uint8], []
+    for batch in batches:
+        for part, *row in zip(*(c.to_pylist() for c in batch.columns)):
+            own = [np.frombuffer(x, k) for x, k in zip(row, kinds)]
+            packed.append((*own, np.full(len(own[0]), part, np.uint64)))
+    if not packed:
+        return
+    signs, sizes, counts, low, high, parts = (np.concatenate(x) for x in zip(*packed))
+    packed.clear()
+    rows, found = np.repeat(np.arange(len(signs), dtype=np.int32), counts), []
+    # Sorted in eight pieces, so that what a task holds stays near the packed shingles themselves.
+    for piece in range(8):
+        some = np.flatnonzero(high & 7 == piece)
+        found.append(_shared((parts[rows[some]] << np.uint64(40)) | (high[some].astype(np.uint64) << np.uint64(32)) | low[some], rows[some], signs))
+    tokens, own, sets = (np.concatenate(x) for x in zip(*found))
+    del rows, low, high, found
     order = np.argsort(signs[own], kind="stable")
-    tokens, own, sets = tokens[order], own[order], sets[which][order]
+    tokens, own, sets = tokens[order], own[order], sets[order]
     heads = np.flatnonzero(np.r_[True, signs[own][1:] != signs[own][:-1]])[: len(tokens)]
     for a in range(0, len(heads), 10_000):
         cut = np.r_[heads, len(tokens)][a : a + 10_001]
-        part = slice(cut[0], cut[-1])
         yield pa.RecordBatch.from_arrays(
             [pa.array(signs[own[cut[:-1]]]), pa.array(sizes[own[cut[:-1]]].astype(np.int64)), pa.array(np.diff(cut)),
              pa.array([tokens[x:y].tobytes() for x, y in zip(cut, cut[1:])], pa.binary()),
-             pa.array([sets[part][x - cut[0] : y - cut[0]].astype(np.uint32).tobytes() for x, y in zip(cut, cut[1:])], pa.binary())],
+             pa.array([sets[x:y].tobytes() for x, y in zip(cut, cut[1:])], pa.binary())],
             names=["sign", "n", "common", "tokens", "sets"])
 
 
