@@ -99,34 +99,46 @@ def _shared(tokens: np.ndarray, own: np.ndarray, signs: np.ndarray) -> tuple[np.
     return tokens, own, sets[which].astype(np.uint32)
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each set, its shingles in this part that another set has too, and how many sets have them."""
-    kinds, packed = [np.int64, np.uint32, np.uint32, np.uint32, np.uint8], []
-    for batch in batches:
-        for part, *row in zip(*(c.to_pylist() for c in batch.columns)):
-            own = [np.frombuffer(x, k) for x, k in zip(row, kinds)]
-            packed.append((*own, np.full(len(own[0]), part, np.uint64)))
-    if not packed:
-        return
-    signs, sizes, counts, low, high, parts = (np.concatenate(x) for x in zip(*packed))
-    packed.clear()
-    rows, found = np.repeat(np.arange(len(signs), dtype=np.int32), counts), []
-    # Sorted in eight pieces, so that what a task holds stays near the packed shingles themselves.
-    for piece in range(8):
-        some = np.flatnonzero(high & 7 == piece)
-        found.append(_shared((parts[rows[some]] << np.uint64(40)) | (high[some].astype(np.uint64) << np.uint64(32)) | low[some], rows[some], signs))
-    tokens, own, sets = (np.concatenate(x) for x in zip(*found))
-    del rows, low, high, found
-    order = np.argsort(signs[own], kind="stable")
-    tokens, own, sets = tokens[order], own[order], sets[order]
-    heads = np.flatnonzero(np.r_[True, signs[own][1:] != signs[own][:-1]])[: len(tokens)]
-    for a in range(0, len(heads), 10_000):
-        cut = np.r_[heads, len(tokens)][a : a + 10_001]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(signs[own[cut[:-1]]]), pa.array(sizes[own[cut[:-1]]].astype(np.int64)), pa.array(np.diff(cut)),
-             pa.array([tokens[x:y].tobytes() for x, y in zip(cut, cut[1:])], pa.binary()),
-             pa.array([sets[x:y].tobytes() for x, y in zip(cut, cut[1:])], pa.binary())],
-            names=["sign", "n", "common", "tokens", "sets"])
+_COUNTED = "part int, top long, signs binary, sizes binary, counts binary, low binary, high binary, sets binary"
+
+
+def _count(parts: int):
+    """For each set, its shingles in this part that another set has too, and how many sets have them.
+
+    They leave packed again, for the task that puts the set together.
+    """
+    kinds, names = [np.int64, np.uint32, np.uint32, np.uint32, np.uint8], [c.split()[0] for c in _COUNTED.split(", ")]
+
+    def count_part(top: int, packed: list[list[np.ndarray]]) -> pa.RecordBatch:
+        signs, sizes, counts, low, high = (np.concatenate(x) for x in zip(*packed))
+        packed.clear()
+        rows, found = np.repeat(np.arange(len(signs), dtype=np.int32), counts), []
+        # Sorted in eight pieces, so that what a task holds stays near the packed shingles themselves.
+        for piece in range(8):
+            some = np.flatnonzero(high & 7 == piece)
+            found.append(_shared((high[some].astype(np.uint64) << np.uint64(32)) | low[some], rows[some], signs))
+        tokens, own, sets = (np.concatenate(x) for x in zip(*found))
+        part = (signs.view(np.uint64) % np.uint64(parts)).astype(np.int32)
+        order = np.lexsort((signs[own], part[own]))
+        tokens, own, sets = tokens[order], own[order], sets[order]
+        heads = np.flatnonzero(np.r_[True, signs[own][1:] != signs[own][:-1]])[: len(own)]
+        counts, lead = np.diff(np.r_[heads, len(own)]).astype(np.uint32), own[heads]
+        first = np.flatnonzero(np.r_[True, part[lead][1:] != part[lead][:-1]])[: len(lead)]
+        by_set = [slice(x, y) for x, y in zip(first, np.r_[first[1:], len(heads)])]
+        by_shingle = [slice(x, y) for x, y in zip(heads[first], np.r_[heads[first[1:]], len(own)])]
+        columns = [[x[c].tobytes() for c in by_set] for x in (signs[lead], sizes[lead], counts)]
+        columns += [[x[c].tobytes() for c in by_shingle] for x in (tokens.astype(np.uint32), (tokens >> np.uint64(32)).astype(np.uint8), sets)]
+        return pa.RecordBatch.from_arrays([pa.array(part[lead[first]]), pa.array(np.full(len(first), top)), *(pa.array(c, pa.binary()) for c in columns)], names=names)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packed: dict[int, list] = {}
+        for batch in batches:
+            for top, *row in zip(*(c.to_pylist() for c in batch.columns)):
+                packed.setdefault(top, []).append([np.frombuffer(x, k) for x, k in zip(row, kinds)])
+        for top, rows in packed.items():
+            yield count_part(top, rows)
+
+    return count
 
 
 def _band(n: np.ndarray | int, share: float) -> np.ndarray:
@@ -146,16 +158,34 @@ def index_keys(n: int, tokens: np.ndarray, share: float = SHARE) -> np.ndarray:
 
 
 def _index(share: float):
+    """Put sets together from what the parts counted; those that can link get their lists in the index."""
+    kinds = [np.int64, np.uint32, np.uint32, np.uint32, np.uint8, np.uint32]
+
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packed = []
         for batch in batches:
-            signs, sizes, lists, sets = batch.column(0), batch.column(1), [], []
-            for n, found in zip(sizes.to_pylist(), batch.column(2).to_pylist()):
-                tokens = np.concatenate([np.frombuffer(x["tokens"], np.uint64) for x in found])
-                counts = np.concatenate([np.frombuffer(x["sets"], np.uint32) for x in found])
-                lists.append(index_keys(n, tokens[np.lexsort((tokens, counts))], share))
-                sets.append(np.sort(tokens).view(np.int64))
-            yield pa.RecordBatch.from_arrays([signs, sizes, pa.array(lists, pa.list_(pa.int64())), pa.array(sets, pa.list_(pa.int64()))],
-                                             names=["sign", "n", "lists", "tokens"])
+            for top, *row in zip(*(c.to_pylist() for c in batch.columns[1:])):
+                signs, sizes, counts, low, high, sets = (np.frombuffer(x, k) for x, k in zip(row, kinds))
+                packed.append((signs, sizes, counts, (np.uint64(top) << np.uint64(40)) | (high.astype(np.uint64) << np.uint64(32)) | low, sets))
+        if not packed:
+            return
+        signs, sizes, counts, tokens, sets = (np.concatenate(x) for x in zip(*packed))
+        packed.clear()
+        first, order = np.cumsum(counts, dtype=np.int64) - counts, np.argsort(signs, kind="stable")
+        heads = np.flatnonzero(np.r_[True, signs[order][1:] != signs[order][:-1]])[: len(order)]
+        common = np.add.reduceat(counts[order].astype(np.int64), heads) if len(heads) else heads
+        lasts = np.r_[heads[1:], len(order)]
+        able = np.flatnonzero(common >= share * sizes[order[heads]])
+        for begin in range(0, len(able), 1000):
+            lists, own = [], []
+            for i in able[begin : begin + 1000]:
+                runs = [slice(first[r], first[r] + counts[r]) for r in order[heads[i] : lasts[i]]]
+                held, often = (np.concatenate([x[r] for r in runs]) for x in (tokens, sets))
+                lists.append(index_keys(int(sizes[order[heads[i]]]), held[np.lexsort((held, often))], share))
+                own.append(np.sort(held).view(np.int64))
+            chosen = order[heads[able[begin : begin + 1000]]]
+            yield pa.RecordBatch.from_arrays([pa.array(signs[chosen]), pa.array(sizes[chosen].astype(np.int64)), pa.array(lists, pa.list_(pa.int64())),
+                                              pa.array(own, pa.list_(pa.int64()))], names=["sign", "n", "lists", "tokens"])
 
     return index
 
@@ -233,10 +263,9 @@ def similar_sets(docs: DataFrame, text: str = "text", share: float = SHARE, grou
     """``node`` and ``component`` for the signatures of all sets that link with a different set."""
     parts = shuffle_width(docs.sparkSession)
     packed = docs.select(text).mapInArrow(_pack(parts), "part int, signs binary, sizes binary, counts binary, low binary, high binary")
-    common = packed.repartition(parts, "part").mapInArrow(_count, "sign long, n long, common long, tokens binary, sets binary")
-    open_ = common.groupBy("sign").agg(F.first("n").alias("n"), F.sum("common").alias("common"), F.collect_list(F.struct("tokens", "sets")).alias("found"))
-    open_ = open_.filter(F.col("common") >= share * F.col("n")).select("sign", "n", "found")
-    sets = stored(open_.mapInArrow(_index(share), "sign long, n long, lists array<long>, tokens array<long>"), "jaccard-sets")
+    common = packed.repartitionById(parts, "part").mapInArrow(_count(parts), _COUNTED)
+    whole = common.repartitionById(parts, "part").mapInArrow(_index(share), "sign long, n long, lists array<long>, tokens array<long>")
+    sets = stored(whole, "jaccard-sets")
     lists = sets.select("sign", F.explode("lists").alias("key"))
     leads = lists.groupBy("key").agg(F.min("sign").alias("lead"), F.max("sign").alias("last")).filter("lead <> last").select("key", "lead")
     groups = components(lists.join(leads, "key").select("sign", "lead").distinct())
