@@ -165,7 +165,7 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """Word ranges covered by windows that occur earlier: id, hash of the text, first word and the word after the last."""
     parts = shuffle_width(docs.sparkSession)
     packed = docs.select(F.col(doc_id).cast("long"), F.hash(text), text).mapInArrow(_pack(parts, window), _PACKED)
-    return packed.repartition(parts, "part").mapInArrow(_settle(window), _SPANS)
+    return packed.repartitionById(parts, "part").mapInArrow(_settle(window), _SPANS)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
