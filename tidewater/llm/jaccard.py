@@ -261,7 +261,8 @@ def _pivot_round(sets: DataFrame, large: DataFrame, share: float) -> tuple[DataF
 
 def similar_sets(docs: DataFrame, text: str = "text", share: float = SHARE, group_sets: int = GROUP_SETS) -> DataFrame:
     """``node`` and ``component`` for the signatures of all sets that link with a different set."""
-    parts = shuffle_width(docs.sparkSession)
+    # Packed shingles are small, and the fewer the parts, the less often a set's signature travels.
+    parts = -(-shuffle_width(docs.sparkSession) // 2)
     packed = docs.select(text).mapInArrow(_pack(parts), "part int, signs binary, sizes binary, counts binary, low binary, high binary")
     common = packed.repartitionById(parts, "part").mapInArrow(_count(parts), _COUNTED)
     whole = common.repartitionById(parts, "part").mapInArrow(_index(share), "sign long, n long, lists array<long>, tokens array<long>")
@@ -274,7 +275,7 @@ def similar_sets(docs: DataFrame, text: str = "text", share: float = SHARE, grou
     while (large := sets.groupBy("grp").count().filter(F.col("count") > group_sets)).head():
         found, left = _pivot_round(sets, large, share)
         links, sets = links.unionAll(found), sets.join(large, "grp", "left_anti").unionAll(left)
-    ordered = sets.repartition(parts, "grp").sortWithinPartitions("grp")
+    ordered = sets.repartition(2 * parts, "grp").sortWithinPartitions("grp")
     return components(links.unionAll(ordered.mapInArrow(_link(share), "a long, b long")))
 
 
