@@ -32,6 +32,8 @@ ENCODINGS = ("0123456789abcdef", "0123456789ABCDEF", "ABCDEFGHIJKLMNOPQRSTUVWXYZ
              "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-")
 #: Chance that two symbols of an ordinary identifier or text are the same.
 REPEATS = 0.065
+#: Chance that three are the same, beyond what pairs explain.
+TRIPLES = 0.0015
 _BINS = 400
 
 
@@ -65,13 +67,15 @@ def _strength(hit: Column) -> Column:
     def judge(v: Column) -> Column:
         t, n, size = v["t"], v["t"]["n"], v["t"]["size"]
         uniform = (v["squares"] * size / n - n - (size - 1)) / F.sqrt(2 * (size - 1))
-        ordinary = (n - 1) * (size * REPEATS - 1) / F.sqrt(2 * (size - 1))
-        below = F.greatest(F.lit(0.0), ordinary - uniform) / F.sqrt(1 + ordinary)
+        # Equal pairs of symbols in ordinary text of this length, and how far below them the string is.
+        ordinary = n * (n - 1) / 2 * REPEATS
+        spread = F.sqrt(ordinary * (1 - REPEATS) + n * (n - 1) * (n - 2) * TRIPLES)
+        below = F.greatest(F.lit(1.0), (ordinary - (v["squares"] - n) / 2) / spread)
         pairs = 2 * t["high"] * (n - t["high"])
         runs = F.abs(t["runs"] - 1 - pairs / n) / F.sqrt(F.greatest(F.lit(1e-9), pairs * (pairs - n) / (n * n * (n - 1))))
         mean = t["sum"] / n
         serial = F.abs(t["next"] - n * mean * mean) / F.greatest(F.lit(1e-9), t["square"] - n * mean * mean) * F.sqrt(n)
-        return F.when((runs < 3.3) & (serial < 3.3) & (uniform < 3.3), 10 * below * below / (2 * math.log(10)))
+        return F.when((runs < 3.3) & (serial < 3.3) & (uniform < 3.3), 10 / math.log(10) * (below * below / 2 + F.log(below * math.sqrt(2 * math.pi))))
 
     return F.element_at(F.transform(both, judge), 1)
 
