@@ -103,3 +103,11 @@ def test_cluster_conf_scales_with_input():
     big = cluster_conf(100 * 1024**4, 8000)
     assert small["spark.sql.shuffle.partitions"] == "16"
     assert int(big["spark.sql.shuffle.partitions"]) == 409600
+
+
+def test_flat_map_takes_lists_and_scalars(spark):
+    from tidewater.operators.relational import flat_map
+
+    df = spark.createDataFrame([(1, [2, 3])], "a int, b array<int>")
+    assert [r.value for r in flat_map(df, df["a"]).collect()] == [1]
+    assert [r.value for r in flat_map(df, df["b"]).collect()] == [2, 3]

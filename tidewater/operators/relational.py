@@ -124,7 +124,8 @@ def group_by_expression(df: DataFrame, expr: Column, name: str = "group") -> Dat
 
 def flat_map(df: DataFrame, values: Column, name: str = "value") -> DataFrame:
     """One row per element; a scalar (non-array) value counts as a one-element list."""
-    return df.select(F.explode(values).alias(name))
+    is_list = df.select(values.alias(name)).schema[name].dataType.typeName() == "array"
+    return df.select(F.explode(values if is_list else F.array(values)).alias(name))
 
 
 def key_hash_sample(df: DataFrame, key: str, fraction: float, seed: int = 42) -> DataFrame:

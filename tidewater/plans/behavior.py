@@ -235,8 +235,7 @@ WHERE c.behavior = 'cart' AND NOT EXISTS (
 def behavior_user_sample(spark: SparkSession, data_dir: str, buckets: int = 100, keep: int = 10) -> DataFrame:
     """Every record of the users whose id falls in the first ``keep`` of ``buckets`` residues.
 
-    Sampling by user id keeps each user whole and is repeatable; it is a filter, so it pushes into
-    the Parquet scan.
+    Sampling by user id keeps each user whole and is repeatable; it is a filter, so nothing is shuffled.
     """
     ub = load_behavior(spark, data_dir)
     return ub.where(F.pmod(F.col("user_id"), F.lit(buckets)) < keep).select(*BEHAVIOR_COLUMNS)

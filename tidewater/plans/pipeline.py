@@ -66,30 +66,32 @@ def run_pipeline(spark: SparkSession, spec: Pipeline) -> dict[str, DataFrame]:
     if not spec.outputs:
         return views
     register_sql_functions(spark)
-    for src in spec.sources:
-        raw = src.read(spark)
-        raw.createOrReplaceTempView(src.name)
-        views[src.name] = raw
-        if src.cache:
-            spark.catalog.cacheTable(src.name)
-        if src.sql:
-            derived_name = f"{src.name}_derived"
-            derived = spark.sql(src.sql, args=dict(spec.params))
-            derived.createOrReplaceTempView(derived_name)
-            views[derived_name] = derived
+    cached: list[str] = []
+    try:
+        for src in spec.sources:
+            raw = src.read(spark)
+            raw.createOrReplaceTempView(src.name)
+            views[src.name] = raw
             if src.cache:
-                spark.catalog.cacheTable(derived_name)
-    for step in spec.steps:
-        result = spark.sql(step.sql, args=dict(spec.params))
-        result.createOrReplaceTempView(step.name)
-        views[step.name] = result
-    for out in spec.outputs:
-        out.write(spark.table(out.view))
-    for src in spec.sources:
-        if src.cache:
-            spark.catalog.uncacheTable(src.name)
+                spark.catalog.cacheTable(src.name)
+                cached.append(src.name)
             if src.sql:
-                spark.catalog.uncacheTable(f"{src.name}_derived")
+                derived_name = f"{src.name}_derived"
+                derived = spark.sql(src.sql, args=dict(spec.params))
+                derived.createOrReplaceTempView(derived_name)
+                views[derived_name] = derived
+                if src.cache:
+                    spark.catalog.cacheTable(derived_name)
+                    cached.append(derived_name)
+        for step in spec.steps:
+            result = spark.sql(step.sql, args=dict(spec.params))
+            result.createOrReplaceTempView(step.name)
+            views[step.name] = result
+        for out in spec.outputs:
+            out.write(spark.table(out.view))
+    finally:
+        for name in cached:
+            spark.catalog.uncacheTable(name)
     return views
 
 

@@ -30,6 +30,15 @@ INVALID = 7
 STATUS_SCHEMA = "guid string, target string, mode string, status int, info string, begin_time timestamp, end_time timestamp"
 
 
+def _readable(source: DataFrame) -> bool:
+    """Whether all rows of ``source`` can be read; asked only after a load has failed."""
+    try:
+        source.write.format("noop").mode("overwrite").save()
+    except Exception:
+        return False
+    return True
+
+
 def run_manifest(
     spark: SparkSession,
     tasks: DataFrame,
@@ -40,8 +49,8 @@ def run_manifest(
     """Run the waiting tasks of ``groups`` and return one status row per task.
 
     ``read_source`` builds a task's source DataFrame; ``target_of`` names its target database.
-    A task whose source cannot be built is invalid (7); a failed load is a write failure (6), and
-    the target stays as it was.
+    A task whose source cannot be built is invalid (7). A failed load is a read failure (5) if the
+    source cannot be read to its end, else a write failure (6); the target stays as it was.
     """
     waiting = (
         tasks.where((F.col("status") == WAITING) & F.col("task_group").isin(list(groups)))
@@ -64,6 +73,6 @@ def run_manifest(
             delete_condition=task.delete_condition,
         )
         end = dt.datetime.now(dt.timezone.utc)
-        status = DONE if outcome.success else WRITE_FAILED
+        status = DONE if outcome.success else WRITE_FAILED if _readable(source) else READ_FAILED
         results.append((task.guid, outcome.target, outcome.mode, status, outcome.error or "ok", begin, end))
     return spark.createDataFrame(results, STATUS_SCHEMA)
