@@ -7,6 +7,7 @@ Only where that setting is absent (a laptop, a unit test) is a private folder cr
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -35,11 +36,13 @@ def build_session(master: str | None = None, app_name: str = "tidewater", **conf
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for job output: ``spark.checkpoint.dir`` when the cluster sets it."""
+    """The shared folder for job output: ``spark.checkpoint.dir``, which only a local session may leave unset."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.match(r"local($|\[)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tidewater-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
