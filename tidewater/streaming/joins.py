@@ -24,17 +24,23 @@ def window_join_stream(orders: DataFrame, goods: DataFrame, seconds: int = 5, de
     )
 
 
-def interval_join_stream(orders: DataFrame, goods: DataFrame, before: str = "1 second", delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Each order with the announcements of its goods in ``[order ts - before, order ts)``."""
+def interval_join_stream(orders: DataFrame, goods: DataFrame, seconds: int = 1, delay: str = DEFAULT_DELAY) -> DataFrame:
+    """Each order with the announcements of its goods in ``[order ts - seconds, order ts)``.
+
+    Time is cut into buckets of ``seconds``. An announcement enters its own bucket and the next, the only
+    ones in which such an order can lie, so the orders of a much-sold item spread over tasks by time.
+    """
+    bucket = F.floor(F.unix_micros("ts") / F.lit(seconds * 1_000_000))
     o = orders.withWatermark("ts", delay).select(
-        "item_id", F.col("goods_id").alias("o_goods_id"), "count", F.col("ts").alias("order_ts")
+        "item_id", F.col("goods_id").alias("o_goods_id"), "count", F.col("ts").alias("order_ts"), bucket.alias("o_bucket")
     )
     g = goods.withWatermark("ts", delay).select(
-        "goods_id", "goods_name", "price", F.col("ts").alias("goods_ts")
+        "goods_id", "goods_name", "price", F.col("ts").alias("goods_ts"), F.explode(F.array(bucket, bucket + 1)).alias("bucket")
     )
     cond = (
         (F.col("o_goods_id") == F.col("goods_id"))
-        & (F.col("goods_ts") >= F.col("order_ts") - F.expr(f"INTERVAL {before}"))
+        & (F.col("o_bucket") == F.col("bucket"))
+        & (F.col("goods_ts") >= F.col("order_ts") - F.make_interval(secs=F.lit(seconds)))
         & (F.col("goods_ts") < F.col("order_ts"))
     )
     return o.join(g, cond).select(
