@@ -10,6 +10,7 @@ from tidewater.session import job_folder
 from tidewater.sinks.jdbc import jdbc_write
 from tidewater.sources.jdbc import embedded_derby, jdbc_table_scan
 from tidewater.sync.manifest import DONE, INVALID, run_manifest
+from tidewater.sync.targets import DatabaseTables
 
 from .oracle import assert_same, duck, rows_of_spark
 
@@ -94,7 +95,7 @@ def test_manifest_runs_waiting_tasks_of_groups(spark):
             raise FileNotFoundError("no such source")
         return s.createDataFrame([(2, "new")], "k int, v string")
 
-    status = {r.guid: r.status for r in run_manifest(spark, tasks, [1], read_source, lambda t: db).collect()}
+    status = {r.guid: r.status for r in run_manifest(spark, tasks, [1], read_source, lambda t: DatabaseTables(db)).collect()}
     assert status == {"a": DONE, "b": INVALID}
     assert rows_of_spark(jdbc_table_scan(spark, db, "T1", pushdown=False)) == [(2, "new")]
 

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tidewater.plans import sync as s
 from tidewater.session import job_folder
-from tidewater.sinks.jdbc import jdbc_write
-from tidewater.sources.jdbc import embedded_derby, jdbc_table_scan
+from tidewater.sinks.jdbc import EMPTY_LIKE, RENAME, ColumnRule, create_constrained, jdbc_write, table_statement
+from tidewater.sources.jdbc import Database, embedded_derby
 from tidewater.sync.loads import conform_by_position, sync_table
+from tidewater.sync.targets import DatabaseTables, FileTables
 
 from .oracle import assert_same, duck, rows_of_spark
 
@@ -26,9 +27,10 @@ def test_matches_sql(spark, data_root, folder, job, sql):
     assert_same(job(spark, d), duck(d), sql, min_rows=0)
 
 
-@pytest.fixture()
-def db(spark):
-    return embedded_derby(f"{job_folder(spark, 'sync-test')}/db", spark)
+@pytest.fixture(params=["files", "database"])
+def tables(spark, request):
+    root = job_folder(spark, "sync-test")
+    return FileTables(root) if request.param == "files" else DatabaseTables(embedded_derby(f"{root}/db", spark))
 
 
 def _days(spark, rows):
@@ -36,38 +38,64 @@ def _days(spark, rows):
     return spark.createDataFrame(rows, "day int, v string")
 
 
-def test_replace_where_keeps_null_rows_and_all_source_rows(spark, db):
-    jdbc_write(_days(spark, [(1, "a"), (2, "b"), (None, "c")]), db, "T", mode="overwrite")
-    out = sync_table(spark, db, _days(spark, [(2, "x"), (3, "y")]), "T", delete_condition="day = 2")
+def test_replace_where_keeps_null_rows_and_all_source_rows(spark, tables):
+    tables.replace(spark, _days(spark, [(1, "a"), (2, "b"), (None, "c")]), "T")
+    out = sync_table(spark, tables, _days(spark, [(2, "x"), (3, "y")]), "T", delete_condition="day = 2")
     assert out.success and out.mode == "replace_where"
-    got = sorted(rows_of_spark(jdbc_table_scan(spark, db, "T", pushdown=False)), key=str)
+    got = sorted(rows_of_spark(tables.read(spark, "T")), key=str)
     assert got == sorted([(1, "a"), (None, "c"), (2, "x"), (3, "y")], key=str)
 
 
-def test_failed_source_leaves_target_unchanged(spark, db):
-    jdbc_write(_days(spark, [(1, "a")]), db, "T", mode="overwrite")
+def test_failed_source_leaves_target_unchanged(spark, tables):
+    tables.replace(spark, _days(spark, [(1, "a")]), "T")
     broken = _days(spark, [(5, "z")]).withColumn("v", F.raise_error(F.lit("source read failed")).cast("string"))
-    out = sync_table(spark, db, broken, "T")
+    out = sync_table(spark, tables, broken, "T")
     assert not out.success and "source read failed" in out.error
-    assert rows_of_spark(jdbc_table_scan(spark, db, "T")) == [(1, "a")]
+    assert rows_of_spark(tables.read(spark, "T")) == [(1, "a")]
 
 
-def test_statement_is_not_a_condition(spark, db):
-    jdbc_write(_days(spark, [(1, "a")]), db, "T", mode="overwrite")
+def test_statement_is_not_a_condition(spark, tables):
+    tables.replace(spark, _days(spark, [(1, "a")]), "T")
     with pytest.raises(ValueError):
-        sync_table(spark, db, _days(spark, []), "T", delete_condition="1=1; DROP TABLE T")
+        sync_table(spark, tables, _days(spark, []), "T", delete_condition="1=1; DROP TABLE T")
 
 
-def test_day_incremental_creates_missing_table_and_is_repeatable(spark, db):
-    jdbc_write(spark.createDataFrame([], "day int, v string"), db, "TPL", mode="overwrite")
+def test_day_incremental_creates_missing_table_and_is_repeatable(spark, tables):
+    tables.replace(spark, spark.createDataFrame([], "day int, v string"), "TPL")
     src = _days(spark, [(8, "n")])
     for _ in range(2):
-        out = sync_table(spark, db, src, "T", day=dt.date(2025, 6, 8), template="TPL", delete_condition="v = 'n'")
+        out = sync_table(spark, tables, src, "T", day=dt.date(2025, 6, 8), template="TPL", delete_condition="v = 'n'")
         assert out.success and out.target == "T_250608"
-    assert rows_of_spark(jdbc_table_scan(spark, db, "T_250608", pushdown=False)) == [(8, "n")]
+    assert rows_of_spark(tables.read(spark, "T_250608")) == [(8, "n")]
 
 
 def test_conform_fails_before_loading_on_count_mismatch(spark):
     src = spark.createDataFrame([(1, "a")], "a int, b string")
     with pytest.raises(ValueError, match="nothing loaded"):
         conform_by_position(src, s.CONFORM_TARGET)
+
+
+def test_unfinished_version_is_not_the_table(spark):
+    root = job_folder(spark, "sync-test")
+    tables = FileTables(root)
+    tables.replace(spark, _days(spark, [(1, "a")]), "t")
+    _days(spark, [(2, "b")]).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{root}/t/0000000001-unfinished")
+    assert rows_of_spark(tables.read(spark, "t")) == [(1, "a")]
+    tables.replace(spark, _days(spark, [(3, "c"), (3, "c")]), "t")
+    assert rows_of_spark(tables.read(spark, "t")) == [(3, "c"), (3, "c")]
+
+
+def test_constrained_table_refuses_a_null(spark):
+    db = embedded_derby(f"{job_folder(spark, 'sync-test')}/db", spark)
+    create_constrained(spark, db, "T", [ColumnRule("day", "INTEGER", not_null=True), ColumnRule("v", "CLOB")])
+    jdbc_write(_days(spark, [(1, None)]), db, "T")
+    with pytest.raises(Exception, match="NULL"):
+        jdbc_write(_days(spark, [(None, "a")]), db, "T")
+
+
+def test_table_statements_follow_the_product():
+    server = Database("jdbc:sqlserver://host;databaseName=d")
+    assert table_statement(server, RENAME, "a_stage", "a") == "EXEC sp_rename 'a_stage', 'a'"
+    assert table_statement(Database("jdbc:mysql://host/d"), EMPTY_LIKE, "a", "b") == "CREATE TABLE b LIKE a"
+    with pytest.raises(ValueError, match="no table statements"):
+        table_statement(Database("jdbc:other:d"), RENAME, "a", "b")

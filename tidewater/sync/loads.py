@@ -13,9 +13,9 @@ yes                 yes             day incremental: day table created from the
 ==================  ==============  ==================================================================
 
 The delete condition is a SQL *predicate* parsed by Spark (``F.expr``), never a statement sent to the
-database; a NULL condition counts as not true, so such rows stay. The new content is loaded into a
-staging table and swapped in with one transaction, so a failed read or load leaves the target as it
-was and the outcome reports the failure.
+target; a NULL condition counts as not true, so such rows stay. The new content is loaded beside the
+target and takes its place when complete (``tidewater.sync.targets``), so a failed read or load leaves the
+target as it was and the outcome reports the failure.
 """
 
 from __future__ import annotations
@@ -27,8 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.sinks.jdbc import create_like, load_and_swap
-from tidewater.sources.jdbc import Database, jdbc_table_scan
+from tidewater.sync.targets import DatabaseTables, FileTables
 
 
 @dataclass(frozen=True)
@@ -58,7 +57,7 @@ def _kept(rows: DataFrame, condition: str) -> DataFrame:
 
 def sync_table(
     spark: SparkSession,
-    db: Database,
+    tables: FileTables | DatabaseTables,
     source: DataFrame,
     table: str,
     *,
@@ -80,11 +79,11 @@ def sync_table(
         if mode == "full_refresh" or mode == "day_rebuild":
             rows = source
         else:
-            if mode == "day_incremental" and not db.table_exists(spark, target):
-                create_like(db, spark, template, target)
-            existing = jdbc_table_scan(spark, db, target, pushdown=False)
+            if mode == "day_incremental" and not tables.exists(spark, target):
+                tables.create_like(spark, template, target)
+            existing = tables.read(spark, target)
             rows = _kept(existing, delete_condition).unionByName(source.select(*existing.columns))
-        load_and_swap(spark, db, rows, target, template=template)
+        tables.replace(spark, rows, target, template)
     except Exception as exc:
         return SyncOutcome(target, mode, False, str(exc).splitlines()[0] if str(exc) else type(exc).__name__)
     return SyncOutcome(target, mode, True)

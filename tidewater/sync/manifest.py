@@ -16,8 +16,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.sources.jdbc import Database
 from tidewater.sync.loads import sync_table
+from tidewater.sync.targets import DatabaseTables, FileTables
 
 WAITING = 1
 TAKEN = 2
@@ -44,11 +44,11 @@ def run_manifest(
     tasks: DataFrame,
     groups: Sequence[int],
     read_source: Callable[[SparkSession, Row], DataFrame],
-    target_of: Callable[[Row], Database],
+    target_of: Callable[[Row], FileTables | DatabaseTables],
 ) -> DataFrame:
     """Run the waiting tasks of ``groups`` and return one status row per task.
 
-    ``read_source`` builds a task's source DataFrame; ``target_of`` names its target database.
+    ``read_source`` builds a task's source DataFrame; ``target_of`` names where its target table is kept.
     A task whose source cannot be built is invalid (7). A failed load is a read failure (5) if the
     source cannot be read to its end, else a write failure (6); the target stays as it was.
     """
