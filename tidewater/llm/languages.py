@@ -125,7 +125,7 @@ class LanguageModel:
     def score_texts(self, texts: pa.Array, known: dict[str, np.ndarray]) -> np.ndarray:
         """Log probability of each text in each language. ``known`` keeps words already scored."""
         out = np.zeros((len(texts), len(self.languages)))
-        for begin, end_row, data, offsets in chunks(pc.utf8_lower(texts), 4 << 20):
+        for begin, end_row, data, offsets in chunks(pc.utf8_lower(texts)):
             start, end, first = word_spans(data, offsets, _NO_LETTER)
             if not len(start):
                 continue
