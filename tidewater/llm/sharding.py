@@ -11,7 +11,7 @@ like any other. Equal rows are separate rows; they and only they may trade place
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -19,6 +19,18 @@ from tidewater.llm.sources import seeded, slice_of, source_order
 from tidewater.llm.store import free_name
 
 
+def rows_before(twice: Column, rows: Column, at: Column, counts: list[int]) -> Column:
+    """How many rows of the corpus come before a row, in whole numbers of any size.
+
+    The row is in source number ``at``, which has ``rows`` rows; ``twice`` is 2 * rank - 1 (a decimal), with ranks
+    from 1. ``counts`` has the rows of every source.
+    """
+    # Of each source, those of a smaller fractional rank come first, and equal ones of earlier sources.
+    sizes = F.array(*(F.struct(F.lit(n).cast("decimal(18,0)").alias("n"), F.lit(i).alias("i")) for i, n in enumerate(counts)))
+    return F.aggregate(sizes, F.lit(0).cast("long"), lambda sum_, s: sum_ + F.call_function(
+        "div", twice * s["n"] + rows - F.when(s["i"] < at, 0).otherwise(1), 2 * rows)) if counts else F.lit(0).cast("long")
+
+
 def interleave(docs: DataFrame, shards: int, source: str = "source", seed: int = 0) -> DataFrame:
     """Add ``shard`` (from 0) and ``slot``, the gapless position within the shard, to every row.
 
@@ -39,11 +51,7 @@ def interleave(docs: DataFrame, shards: int, source: str = "source", seed: int =
     ranked = cut.join(slices, (cut[at] == slices["slice_source"]) & (cut[part] == slices["slice_part"]))
     in_slice = F.row_number().over(Window.partitionBy(at, part).orderBy(order))
     twice = (F.lit(2) * (F.col(before) + in_slice) - 1).cast("decimal(20,0)")
-    # Rows of another source that come first: those of a smaller fractional rank, and equal ones of earlier sources.
-    sizes = F.array(*(F.struct(F.lit(r[1]).cast("decimal(18,0)").alias("n"), F.lit(i).alias("i")) for i, r in enumerate(counts)))
-    first = F.aggregate(sizes, F.lit(0).cast("long"), lambda sum_, s: sum_ + F.floor(
-        (F.col(place) * s["n"] + F.col(rows) - F.when(s["i"] < F.col(at), 0).otherwise(1)) / (2 * F.col(rows))).cast("long")) if counts else F.lit(0).cast("long")
-    placed = ranked.withColumn(place, twice).withColumn(place, first)
+    placed = ranked.withColumn(place, twice).withColumn(place, rows_before(F.col(place), F.col(rows), F.col(at), [r[1] for r in counts]))
     placed = placed.withColumn("shard", F.expr(f"cast(`{place}` * {shards} div {max(1, total)} as int)"))
     start = F.expr(f"(cast(shard as long) * {total} + {shards - 1}) div {shards}")
     return placed.select(*docs.columns, "shard", (F.col(place) - start).alias("slot"))
