@@ -168,7 +168,8 @@ def train_languages(labelled: DataFrame, model_file: str, text: str = "text", la
     """Fit a model to labelled texts; None if no text has a label.
 
     About ``documents`` texts of each language are drawn by a hash of the text, and their ``words`` most
-    frequent words learned from. Both bounds hold whatever the size of the table.
+    frequent words learned from, equally frequent ones in the order of a hash. Both bounds hold whatever the size of the
+    table. Longer words, and sentences written without spaces, are learned in parts.
     """
     labelled = labelled.filter(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
     sizes = {r[0]: r[1] for r in labelled.groupBy("lang").count().collect()}
@@ -176,9 +177,9 @@ def train_languages(labelled: DataFrame, model_file: str, text: str = "text", la
         return None
     share = F.create_map(*(F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, documents / n))))
     drawn = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30))
-    runs = drawn.select("lang", F.explode(F.split(F.lower("text"), r"[^a-z\x{80}-\x{10FFFF}]+")).alias("word"))
-    counts = runs.filter(f"length(word) between 1 and {LONGEST // 4}").groupBy("lang", "word").count()
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    parts = F.regexp_extract_all(F.lower("text"), F.lit(rf"[a-z\x{{80}}-\x{{10FFFF}}]{{1,{LONGEST // 4}}}"), F.lit(0))
+    counts = drawn.select("lang", F.explode(parts).alias("word")).groupBy("lang", "word").count()
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), F.xxhash64("word"), "word"))
     table = counts.withColumn("rank", rank).filter(F.col("rank") <= words).select("lang", "word", "count").toPandas()
     languages = sorted(sizes)
     vocabulary, at = np.unique(table["word"].to_numpy(str), return_inverse=True)
