@@ -83,3 +83,34 @@ def leaks(docs: list[tuple[int, str | None]], items: list[tuple[int, str | None]
         own = shingles(text)
         out |= {(doc, i, len(t), len(t & own)) for i, t in tests.items() if t and len(t & own) >= share * len(t)}
     return out
+
+
+def divergences(rows: list[tuple]) -> set[tuple]:
+    """The divergence report over rows of text, language and source, from the definition."""
+    counts, holders, groups = {}, {}, {}
+    for text, lang, source in rows:
+        lang, source = lang or "", source or ""
+        groups.setdefault(lang, set()).add(source)
+        terms = re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", text or "")
+        terms = [re.sub("[A-Z]", lambda m: m[0].lower(), t) for t in terms]
+        for term in terms:
+            counts[lang, source, term] = counts.get((lang, source, term), 0) + 1
+        for term in set(terms):
+            holders[lang, term] = holders.get((lang, term), 0) + 1
+    out = set()
+    for lang, sources in groups.items():
+        kept = [t for (own, t), n in holders.items() if own == lang and n >= 3]
+
+        def share(of):
+            n = {t: sum(counts.get((lang, s, t), 0) for s in of) for t in kept}
+            return n, {t: 1 + 10**9 * (n[t] + 1) // (sum(n.values()) + len(kept)) for t in kept}
+
+        whole = share(sources)[1]
+        each = {s: share([s]) for s in sources}
+        for source, (n, p) in each.items():
+            far = lambda q: sum((p[t] - q[t]) ** 2 // q[t] for t in kept)
+            pairs = [(-far(each[s][1]), s.encode(), s) for s in sources if s != source]
+            terms = [(-((p[t] - whole[t]) ** 2 // whole[t]), t.encode(), t) for t in kept if n[t] and p[t] > whole[t]]
+            for part, found in (("pair", sorted(pairs)), ("term", sorted(terms)[:200])):
+                out |= {(lang, source, part, item, -value, rank) for rank, (value, _, item) in enumerate(found, 1)}
+    return out

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.bytepairs import read_ranks, with_decoded, with_token_ids
+from tidewater.llm.divergence import source_divergences
 from tidewater.llm.jaccard import join_documents
 from tidewater.llm.languages import default_vocabulary, held_out, train_languages, with_language
 from tidewater.llm.leaks import find_leaks
@@ -72,3 +74,17 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that contain an item of ``benchmark``, with the item and how much of it they hold."""
     return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language depart from each other, and the terms that mark each source."""
+    return source_divergences(read_table(spark, data_dir, "documents"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as byte-pair tokens and decoded again: the number of tokens, and digests of ids and bytes."""
+    ranks = read_ranks()
+    encoded = with_token_ids(read_table(spark, data_dir, "documents").select("doc_id", "text"), ranks).select("doc_id", "token_ids")
+    return with_decoded(encoded, ranks).select(
+        "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
