@@ -114,3 +114,41 @@ def divergences(rows: list[tuple]) -> set[tuple]:
             for part, found in (("pair", sorted(pairs)), ("term", sorted(terms)[:200])):
                 out |= {(lang, source, part, item, -value, rank) for rank, (value, _, item) in enumerate(found, 1)}
     return out
+
+
+def alignments(texts: list[str | None], encode_a, bytes_a, encode_b, bytes_b) -> list[tuple]:
+    """Per text the numbers and groups of its alignment, token by token."""
+    linked, cut = [], []
+    for text in texts:
+        raw = f" {text}".encode()
+        a, b = (encode_a(f" {text}"), encode_b(text)) if text else ([], [])
+        if b"".join(map(bytes_a, a)) != raw or b"".join(map(bytes_b, b)) != raw:
+            a, b = [], []
+        spans = []
+        for ids, of in ((a, bytes_a), (b, bytes_b)):
+            at, own = 0, []
+            for i in ids:
+                own.append((at, at + len(of(i)), i))
+                at = own[-1][1]
+            spans.append(own)
+        links, j = [], 0
+        for start, end, i in spans[0]:
+            while j < len(b) and spans[1][j][1] <= start:
+                j += 1
+            k = j
+            while k < len(b) and spans[1][k][0] < end:
+                links.append((i, spans[1][k][2]))
+                k += 1
+        ends = sorted({e for _, e, _ in spans[0]} & {e for _, e, _ in spans[1]})
+        groups, low = [], 0
+        for high in ends:
+            groups.append("|".join(",".join(str(i) for s, _, i in own if low <= s < high) for own in spans))
+            low = high
+        linked.append(links)
+        cut.append((len(a), len(b), groups))
+    counts = Counter(pair for links in linked for pair in set(links))
+    highest: dict = {}
+    for (a, _), n in counts.items():
+        highest[a] = max(n, highest.get(a, 0))
+    return [(*sizes, len(groups), len(links), sum(counts[p] == highest[p[0]] for p in links), sum(counts[p] for p in links), ";".join(groups))
+            for links, (*sizes, groups) in zip(linked, cut)]

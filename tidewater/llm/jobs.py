@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.alignment import NUMBERS, Tokenizers, with_alignment
 from tidewater.llm.bytepairs import read_ranks, with_decoded, with_token_ids
 from tidewater.llm.divergence import source_divergences
 from tidewater.llm.jaccard import join_documents
@@ -88,3 +89,10 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_decoded(encoded, ranks).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-pair and a piece tokenizer line up in every document, with a digest of the groups."""
+    aligned = with_alignment(read_table(spark, data_dir, "documents").select("doc_id", "text"), Tokenizers.read())
+    digest = F.when(F.col("n_a") > 0, F.sha2("alignment", 256)).otherwise("")
+    return aligned.select("doc_id", *NUMBERS, digest.alias("groups_sha256"))
