@@ -140,10 +140,15 @@ def alignments(texts: list[str | None], encode_a, bytes_a, encode_b, bytes_b) ->
                 links.append((i, spans[1][k][2]))
                 k += 1
         ends = sorted({e for _, e, _ in spans[0]} & {e for _, e, _ in spans[1]})
-        groups, low = [], 0
+        groups, at = [], [0, 0]
         for high in ends:
-            groups.append("|".join(",".join(str(i) for s, _, i in own if low <= s < high) for own in spans))
-            low = high
+            sides = []
+            for k, own in enumerate(spans):
+                low = at[k]
+                while at[k] < len(own) and own[at[k]][0] < high:
+                    at[k] += 1
+                sides.append(",".join(str(i) for _, _, i in own[low : at[k]]))
+            groups.append("|".join(sides))
         linked.append(links)
         cut.append((len(a), len(b), groups))
     counts = Counter(pair for links in linked for pair in set(links))

@@ -21,6 +21,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -78,10 +79,10 @@ class PairCounts:
     highest: np.ndarray
 
 
-class Aligner:
-    """Aligns texts and sums what their pairs count; remembers ``KNOWN`` words at most."""
+class Vocabulary:
+    """Both tokenizers ready for use."""
 
-    def __init__(self, tokenizers: Tokenizers, counted: PairCounts | None = None):
+    def __init__(self, tokenizers: Tokenizers):
         import sentencepiece
         import tiktoken
 
@@ -90,10 +91,21 @@ class Aligner:
         self.second = sentencepiece.SentencePieceProcessor(model_proto=tokenizers.pieces)
         pieces = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
         self.split = _WORDS.split if not any(re.search("[^▁]▁", p) for p in pieces) else lambda text: [text]
-        self.size, self.counted = len(pieces), counted
         self.bytes = (tokens, [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)])
         self.lengths = tuple(np.array([len(t) for t in table], np.int64) for table in self.bytes)
-        self.texts = [b"%d%s" % (i, end) for n, ends in ((len(tokens), (b",", b"|")), (self.size, (b",", b";"))) for end in ends for i in range(n)]
+        self.texts = [b"%d%s" % (i, end) for table, ends in zip(self.bytes, ((b",", b"|"), (b",", b";"))) for end in ends for i in range(len(table))]
+
+
+#: Tasks that run in one process share what they loaded.
+_loaded = lru_cache(maxsize=1)(Vocabulary)
+
+
+class Aligner:
+    """Links the tokens of texts, or given the counts of pairs, measures texts; remembers ``KNOWN`` words at most."""
+
+    def __init__(self, tokenizers: Tokenizers, counted: PairCounts | None = None):
+        self.vocabulary, self.counted = _loaded(tokenizers), counted
+        self.size = len(self.vocabulary.bytes[1])
         self._forget()
 
     def _forget(self) -> None:
@@ -102,77 +114,101 @@ class Aligner:
         self.numbers, self.failed = np.zeros((0, len(NUMBERS)), np.int64), np.zeros(0, bool)
         self.start, self.links = np.zeros(1, np.int64), np.zeros(0, np.int64)
 
+    def _encode(self, words: list[str]) -> tuple[list, list, np.ndarray]:
+        """Ids of words with the space in front, for both tokenizers as one array and the number for each word; and which words fail."""
+        own, second = self.vocabulary, self.vocabulary.second.encode(words, num_threads=1)
+        if words and words[0] and not (words[0][0].isspace() or words[0][-1].isspace()):
+            # The tokenizer starts anew at every such word, so all are encoded in one go.
+            first = np.array(own.first.encode_ordinary(" " + " ".join(words)), np.int64)
+            ends = np.cumsum([len(w.encode()) + 1 for w in words])
+            sizes = np.diff(np.searchsorted(np.cumsum(own.lengths[0][first]), np.r_[0, ends], "right"))
+        else:
+            each = [own.first.encode_ordinary(f" {w}") for w in words]
+            first, sizes = np.fromiter(chain.from_iterable(each), np.int64), np.array([len(i) for i in each], np.int64)
+        ids, sizes = [first, np.fromiter(chain.from_iterable(second), np.int64)], [sizes, np.array([len(i) for i in second], np.int64)]
+        failed = np.zeros(len(words), bool)
+        raw = "".join([f" {w}" for w in words]).encode()
+        if any(b"".join(map(table.__getitem__, i.tolist())) != raw for table, i in zip(own.bytes, ids)):
+            for table, i, n in zip(own.bytes, ids, sizes):
+                ends = np.cumsum(n).tolist()
+                failed |= [b"".join(map(table.__getitem__, i[j:k].tolist())) != f" {w}".encode() for w, j, k in zip(words, [0, *ends], ends)]
+            for k in range(2):
+                ids[k] = ids[k][~np.repeat(failed, sizes[k])]
+                sizes[k] = np.where(failed, 0, sizes[k])
+        return ids, sizes, failed
+
     def _learn(self, words: list[str]) -> None:
         """Align new words, each with the space in front of it."""
-        ids = (self.first.encode_ordinary_batch([f" {w}" for w in words], num_threads=1), self.second.encode(words, num_threads=1))
-        failed = np.zeros(len(words), bool)
-        for k, (word, *both) in enumerate(zip(words, *ids)):
-            raw = f" {word}".encode()
-            if any(b"".join(map(table.__getitem__, own)) != raw for table, own in zip(self.bytes, both)):
-                failed[k] = True
-                ids[0][k] = ids[1][k] = []
-        sizes = [np.array([len(i) for i in own], np.int64) for own in ids]
-        a, b = (np.fromiter(chain.from_iterable(own), np.int64, n.sum()) for own, n in zip(ids, sizes))
-        ends_a, ends_b = np.cumsum(self.lengths[0][a]), np.cumsum(self.lengths[1][b])
+        odd = [w for w in words if not w or w[0].isspace() or w[-1].isspace()]
+        if odd and len(odd) < len(words):
+            self._learn(odd)
+            words = list(set(words).difference(odd))
+        (a, b), sizes, failed = self._encode(words)
+        ends_a, ends_b = np.cumsum(self.vocabulary.lengths[0][a]), np.cumsum(self.vocabulary.lengths[1][b])
         word_ends = np.r_[0, ends_a][np.cumsum(sizes[0])]
-        common = np.intersect1d(ends_a, ends_b, assume_unique=True)
-        group_a, group_b = np.searchsorted(common, ends_a), np.searchsorted(common, ends_b)
-        every = np.union1d(ends_a, ends_b)
+        every = _distinct(np.concatenate([ends_a, ends_b]))
         linked = a[np.searchsorted(ends_a, every)] * self.size + b[np.searchsorted(ends_b, every)]
+        n_links = _per_word(every, word_ends)
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.failed = np.concatenate([self.failed, failed])
+        self.start = np.concatenate([self.start, self.start[-1] + np.cumsum(n_links)])
+        if self.counted is None:
+            self.links = np.concatenate([self.links, linked])
+            return
 
-        n_a = len(self.bytes[0])
+        common = np.intersect1d(ends_a, ends_b, assume_unique=True)
+        group_a, group_b = np.searchsorted(common, ends_a), np.searchsorted(common, ends_b)
+        n_a = len(self.vocabulary.bytes[0])
         code = np.concatenate([a + n_a * (common[group_a] == ends_a), b + 2 * n_a + self.size * (common[group_b] == ends_b)]) if len(common) else a
-        order = np.argsort(np.concatenate([2 * group_a, 2 * group_b + 1]), kind="stable")
-        parts = list(map(self.texts.__getitem__, code[order].tolist()))
+        # A token of the second follows those of the first that end in its group: both places are known without sorting.
+        place = np.concatenate([np.arange(len(a)) + np.searchsorted(group_b, group_a), np.arange(len(b)) + np.searchsorted(group_a, group_b, "right")])
+        ordered = np.empty_like(code)
+        ordered[place] = code
+        parts = list(map(self.vocabulary.texts.__getitem__, ordered.tolist()))
         stops = np.cumsum(sizes[0] + sizes[1]).tolist()
         self.strings += [b"".join(parts[i:j])[:-1] for i, j in zip([0, *stops], stops)]
 
-        per_word = lambda ends: np.diff(np.searchsorted(ends, np.r_[0, word_ends], "right"))
-        n_links = per_word(every)
+        number = self.counted.places.numbers(linked)
+        hits = np.flatnonzero(number >= 0)
         best, total = np.zeros(len(linked), np.int64), np.zeros(len(linked), np.int64)
-        if self.counted:
-            number = self.counted.places.numbers(linked)
-            hits = np.flatnonzero(number >= 0)
-            total[hits] = self.counted.counts[number[hits]]
-            best[hits] = total[hits] == self.counted.highest[linked[hits] // self.size]
+        total[hits] = self.counted.counts[number[hits]]
+        best[hits] = total[hits] == self.counted.highest[linked[hits] // self.size]
         last = np.cumsum(n_links)
         sums = [np.diff(np.r_[0, np.r_[0, np.cumsum(v)][last]]) for v in (best, total)]
-        for word in words:
-            self.known[word] = len(self.known)
-        self.numbers = np.concatenate([self.numbers, np.stack([*sizes, per_word(common), n_links, *sums], axis=1)])
-        self.failed = np.concatenate([self.failed, failed])
-        self.start = np.concatenate([self.start, self.start[-1] + last])
-        self.links = np.concatenate([self.links, linked])
+        self.numbers = np.concatenate([self.numbers, np.stack([*sizes, _per_word(common, word_ends), n_links, *sums], axis=1)])
 
     def align(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The words of all texts by their place in memory, and the row of each. Texts that fail have none."""
         held, rows = [], []
         for row, text in enumerate(texts):
             for n, block in enumerate(blocks(text or "")):
-                held.append(self.split(block[1:] if n else block))
+                held.append(self.vocabulary.split(block[1:] if n else block))
                 rows.append(row)
         words = list(chain.from_iterable(held))
-        new = dict.fromkeys(w for w in words if w not in self.known)
+        new = set(words).difference(self.known)
         if len(self.known) + len(new) > KNOWN and self.known:
             self._forget()
-            new = dict.fromkeys(words)
+            new = set(words)
         if new:
             self._learn(list(new))
         at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
         row = np.repeat(np.array(rows, np.int64), [len(w) for w in held])
-        bad = np.isin(row, row[self.failed[at]])
-        return at[~bad], row[~bad]
+        failed = self.failed[at]
+        kept = ~np.isin(row, row[failed]) if failed.any() else slice(None)
+        return at[kept], row[kept]
 
     def pairs(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs that the texts link, and how many of the texts link each."""
         at, row = self.align(texts)
         width = len(self.known) + 1
-        row, at = np.divmod(np.unique(row * width + at), width)
+        row, at = np.divmod(_distinct(row * width + at), width)
         count = self.start[at + 1] - self.start[at]
         last = np.cumsum(count)
         links = self.links[np.arange(last[-1] if len(last) else 0) + np.repeat(self.start[at] - last + count, count)]
-        span = len(self.bytes[0]) * self.size
-        return np.unique(np.unique(np.repeat(row, count) * span + links) % span, return_counts=True)
+        span = len(self.vocabulary.bytes[0]) * self.size
+        keys = np.sort(_distinct(np.repeat(row, count) * span + links) % span)
+        heads = np.flatnonzero(np.diff(keys, prepend=-1))
+        return keys[heads], np.diff(np.r_[heads, len(keys)])
 
     def measure(self, texts: list[str | None]) -> tuple[np.ndarray, list[bytes]]:
         """Per text the ``NUMBERS``, and its groups as ``a1,a2|b1;a3|b2,b3``."""
@@ -183,6 +219,17 @@ class Aligner:
         return numbers, [b";".join(strings[i:j]) for i, j in zip([0, *ends], ends)]
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Different values from 0 on, ascending."""
+    values = np.sort(values)
+    return values[np.diff(values, prepend=-1) > 0]
+
+
+def _per_word(ends: np.ndarray, word_ends: np.ndarray) -> np.ndarray:
+    """How many of the ascending ``ends`` lie within each word."""
+    return np.diff(np.searchsorted(ends, np.r_[0, word_ends], "right"))
+
+
 def _sums(row: np.ndarray, values: np.ndarray, rows: int) -> np.ndarray:
     total = np.r_[0, np.cumsum(values)]
     return np.diff(total[np.searchsorted(row, np.arange(rows + 1))])
