@@ -16,6 +16,8 @@ CASES = [
     (a.session_click_windows, a.SESSION_CLICK_WINDOWS_SQL),
     (a.session_action_cogroup, a.SESSION_ACTION_COGROUP_SQL),
     (a.session_funnel, a.SESSION_FUNNEL_SQL),
+    (a.page_jump_rates, a.PAGE_JUMP_RATES_SQL),
+    (a.session_journeys, a.SESSION_JOURNEYS_SQL),
 ]
 
 

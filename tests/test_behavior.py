@@ -15,6 +15,8 @@ CASES = [
     (b.viewers_who_bought, b.VIEWERS_WHO_BOUGHT_SQL),
     (b.carted_not_bought, b.CARTED_NOT_BOUGHT_SQL),
     (b.behavior_user_sample, b.BEHAVIOR_USER_SAMPLE_SQL),
+    (b.item_companions, b.ITEM_COMPANIONS_SQL),
+    (b.user_retention, b.USER_RETENTION_SQL),
 ]
 
 

@@ -11,6 +11,7 @@ CASES = [
     (w.page_requests, w.PAGE_REQUESTS_SQL),
     (w.hot_pages_batch, w.HOT_PAGES_SQL),
     (w.hot_pages_late_rows, w.HOT_PAGES_LATE_ROWS_SQL),
+    (w.site_visits, w.SITE_VISITS_SQL),
 ]
 
 

@@ -25,6 +25,8 @@ Supported kinds are ``sum``, ``max`` and ``min``. ``max``/``min`` work on struct
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,6 +42,33 @@ def _merge(kind: str, carry: Column, local: Column) -> Column:
     return F.least(carry, local)
 
 
+def in_slices(
+    work: DataFrame, keys: Sequence[str], lead: str, rows_per_slice: int = 1_000_000, slices: int = 1024, max_hot_keys: int = 10_000
+) -> DataFrame:
+    """Add ``_slice``: rows of a key in a later slice have a later ``lead``; keys that are not hot have slice 0 only."""
+    key_counts = work.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    hot = (
+        key_counts.orderBy(F.col("_n").desc())
+        .limit(max_hot_keys)
+        .where(F.col("_n") > rows_per_slice)
+    )
+    fractions = [i / slices for i in range(1, slices)]
+    # A hot key of n rows needs about n / rows_per_slice slices: keep every step-th quantile of the
+    # fine grid, so the broadcast boundary table holds about (all rows / rows_per_slice) values.
+    needed = F.least(F.lit(slices), F.ceil(F.max("_n") / F.lit(rows_per_slice)))
+    step = F.ceil(F.lit(slices) / needed)
+    fine = F.percentile_approx(F.col(lead), fractions, 10_000)
+    bounds = (
+        work.join(F.broadcast(hot), keys)
+        .groupBy(*keys)
+        .agg(F.array_distinct(F.filter(fine, lambda b, i: (i + 1) % step == 0)).alias("_bounds"))
+    )
+    return work.join(F.broadcast(bounds), keys, "left").withColumn(
+        "_slice",
+        F.coalesce(F.size(F.filter("_bounds", lambda b: b <= F.col(lead))), F.lit(0)),
+    ).drop("_bounds")
+
+
 def running_aggregate(
     df: DataFrame,
     keys: Sequence[str],
@@ -66,29 +95,7 @@ def running_aggregate(
         work = work.withColumn("_all", F.lit(0))
         keys = ["_all"]
     work = work.select("*", *[expr.alias(f"_v_{name}") for name, (_, expr) in aggs.items()])
-    lead = order[0]
-
-    key_counts = work.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    hot = (
-        key_counts.orderBy(F.col("_n").desc())
-        .limit(max_hot_keys)
-        .where(F.col("_n") > rows_per_slice)
-    )
-    fractions = [i / slices for i in range(1, slices)]
-    # A hot key of n rows needs about n / rows_per_slice slices: keep every step-th quantile of the
-    # fine grid, so the broadcast boundary table holds about (all rows / rows_per_slice) values.
-    needed = F.least(F.lit(slices), F.ceil(F.max("_n") / F.lit(rows_per_slice)))
-    step = F.ceil(F.lit(slices) / needed)
-    fine = F.percentile_approx(F.col(lead), fractions, 10_000)
-    bounds = (
-        work.join(F.broadcast(hot), keys)
-        .groupBy(*keys)
-        .agg(F.array_distinct(F.filter(fine, lambda b, i: (i + 1) % step == 0)).alias("_bounds"))
-    )
-    sliced = work.join(F.broadcast(bounds), keys, "left").withColumn(
-        "_slice",
-        F.coalesce(F.size(F.filter("_bounds", lambda b: b <= F.col(lead))), F.lit(0)),
-    ).drop("_bounds")
+    sliced = in_slices(work, keys, order[0], rows_per_slice, slices, max_hot_keys)
 
     end = Window.currentRow if inclusive else -1
     local_w = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
@@ -116,3 +123,24 @@ def running_aggregate(
         *[_merge(kind, F.col(f"_c_{name}"), F.col(f"_l_{name}")).alias(name) for name, (kind, _) in aggs.items()],
     )
     return out
+
+
+def with_neighbour(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Mapping[str, Column], *, following: bool = False, rows_per_slice: int = 1_000_000
+) -> DataFrame:
+    """Add values of the row before each row of its key in ``order``, or with ``following`` of the row after it.
+
+    They are NULL where there is no such row. ``order`` must order each key's rows totally, or tie only between
+    interchangeable rows. Each slice of a hot key takes its outermost value from the nearest slice that has rows.
+    """
+    keys = list(keys)
+    sliced = in_slices(df.withColumn("_near", F.struct(*[v.alias(n) for n, v in values.items()])), keys, order[0], rows_per_slice)
+    step, edge = (F.lead, F.min_by) if following else (F.lag, F.max_by)
+    within = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    edges = sliced.groupBy(*keys, "_slice").agg(edge("_near", F.struct(*order)).alias("_edge"))
+    edges = edges.select(*keys, "_slice", step("_edge").over(Window.partitionBy(*keys).orderBy("_slice")).alias("_edge"))
+    # Equal keys match even where one is NULL, as they do in a window.
+    same = [F.col(f"a.`{k}`").eqNullSafe(F.col(f"b.`{k}`")) for k in (*keys, "_slice")]
+    joined = sliced.withColumn("_near", step("_near").over(within)).alias("a").join(edges.alias("b"), reduce(and_, same), "left")
+    near = F.coalesce("a._near", "b._edge")
+    return joined.select(*[f"a.`{c}`" for c in df.columns], *[near[n].alias(n) for n in values])

@@ -7,14 +7,14 @@ so counts are pre-aggregated per (key, category) before anything is gathered per
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.logs import ACTION_COLUMNS, ACTION_FIELDS, action_columns, action_line_parts
 from tidewater.operators.quarantine import ACCEPTED, first_failure, read_outcome, write_split
 from tidewater.operators.ranking import top_n, top_n_per_group
 from tidewater.operators.relational import cogroup
-from tidewater.operators.scan import running_aggregate
+from tidewater.operators.scan import running_aggregate, with_neighbour
 from tidewater.session import job_folder
 from tidewater.tables import read_table
 
@@ -377,3 +377,72 @@ SELECT *, CAST(CASE
     ELSE 4 END AS INTEGER) AS depth
 FROM f
 """
+
+
+def page_jumps(actions: DataFrame, rows_per_slice: int = 1_000_000) -> DataFrame:
+    """How often sessions go from one page directly to another, as a share of the first page's views."""
+    views = actions.where(F.col("action_time").isNotNull() & F.col("page_id").isNotNull()).select("session_id", "action_time", "page_id")
+    near = with_neighbour(views, ["session_id"], ["action_time", "page_id"], {"to_page": F.col("page_id")}, following=True, rows_per_slice=rows_per_slice)
+    # Session ends count as views only: they have no page to go to.
+    jumps = near.groupBy(F.col("page_id").alias("from_page"), "to_page").agg(F.count(F.lit(1)).alias("jumps"))
+    views_of = F.sum("jumps").over(Window.partitionBy("from_page"))
+    return jumps.withColumn("rate", F.col("jumps") / views_of).where(F.col("to_page").isNotNull())
+
+
+def page_jump_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page conversion of shop sessions; lines of equal text count once."""
+    return page_jumps(parse_actions(read_table(spark, data_dir, "action_log").select("line").distinct()))
+
+
+ACTION_DISTINCT_SQL = ACTION_PARSE_SQL.replace("FROM action_log)", "FROM (SELECT DISTINCT line FROM action_log))")
+
+PAGE_JUMP_RATES_SQL = f"""
+WITH v AS (SELECT page_id, lead(page_id) OVER (PARTITION BY session_id ORDER BY action_time, page_id) AS next
+           FROM ({ACTION_DISTINCT_SQL}) WHERE action_time IS NOT NULL AND page_id IS NOT NULL),
+n AS (SELECT page_id, count(*) AS views FROM v GROUP BY page_id)
+SELECT page_id AS from_page, next AS to_page, count(*) AS jumps, count(*) / any_value(views) AS rate
+FROM v JOIN n USING (page_id) WHERE next IS NOT NULL GROUP BY ALL
+"""
+
+# The steps of a session in the order that they take at one time, each with the column that shows it.
+JOURNEY_STEPS = {"search": "search_keyword", "click": "click_category", "order": "order_categories", "pay": "pay_categories"}
+
+
+def journeys_of(actions: DataFrame, rows_per_slice: int = 1_000_000) -> DataFrame:
+    """How many sessions take each journey: their steps in order, neighbouring equal ones merged.
+
+    Steps are merged before a session is gathered, so only its changes of step are.
+    """
+    shown = F.array_compact(F.array(*[F.when(F.col(c).isNotNull(), F.lit(i)) for i, c in enumerate(JOURNEY_STEPS.values())]))
+    steps = actions.where(F.col("action_time").isNotNull()).select("session_id", "action_time", F.explode(shown).alias("step")).distinct()
+    near = with_neighbour(steps, ["session_id"], ["action_time", "step"], {"before": F.col("step")}, rows_per_slice=rows_per_slice)
+    changes = near.where(F.col("before").isNull() | (F.col("before") != F.col("step")))
+    ordered = F.transform(F.sort_array(F.collect_list(F.struct("action_time", "step"))), lambda s: s["step"])
+    sessions = changes.groupBy("session_id").agg(ordered.alias("steps"))
+    order = list(JOURNEY_STEPS).index("order")
+    first_order = F.array_position("steps", order).cast("int")
+    with_checkout = F.when(first_order > 0, F.array_insert("steps", F.greatest(first_order, F.lit(1)), F.lit(-1))).otherwise(F.col("steps"))
+    names = F.array(*map(F.lit, JOURNEY_STEPS))
+    named = F.transform(with_checkout, lambda i: F.when(i < 0, "checkout").otherwise(F.get(names, i)))
+    journey = F.concat_ws(">", F.lit("enter"), named, F.lit("leave"))
+    return sessions.groupBy(journey.alias("journey")).agg(F.count(F.lit(1)).alias("sessions"))
+
+
+def session_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The journeys that shop sessions take through search, click, order and payment."""
+    return journeys_of(load_actions(spark, data_dir))
+
+
+SESSION_JOURNEYS_SQL = f"""
+WITH a AS (SELECT * FROM ({ACTION_PARSE_SQL}) WHERE action_time IS NOT NULL),
+s AS (SELECT session_id, action_time, 1 AS n, 'search' AS step FROM a WHERE search_keyword IS NOT NULL
+      UNION SELECT session_id, action_time, 2, 'click' FROM a WHERE click_category IS NOT NULL
+      UNION SELECT session_id, action_time, 3, 'order' FROM a WHERE order_categories IS NOT NULL
+      UNION SELECT session_id, action_time, 4, 'pay' FROM a WHERE pay_categories IS NOT NULL),
+m AS (SELECT *, lag(n) OVER (PARTITION BY session_id ORDER BY action_time, n) AS before FROM s),
+c AS (SELECT *, n = 3 AND row_number() OVER (PARTITION BY session_id, n ORDER BY action_time) = 1 AS first_order
+      FROM m WHERE before IS NULL OR before <> n),
+j AS (SELECT 'enter>' || string_agg(CASE WHEN first_order THEN 'checkout>order' ELSE step END, '>' ORDER BY action_time, n) || '>leave' AS journey
+      FROM c GROUP BY session_id)
+SELECT journey, count(*) AS sessions FROM j GROUP BY journey
+"""

@@ -8,7 +8,7 @@ here relies on map-side partial aggregation rather than gathering a key's rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.dates import utc_day_of_seconds
@@ -245,3 +245,60 @@ BEHAVIOR_USER_SAMPLE_SQL = """
 SELECT user_id, item_id, category_id, behavior, ts FROM user_behavior
 WHERE ((user_id % 100) + 100) % 100 < 10
 """
+
+
+def companions_of(bought: DataFrame, n: int = 10, block: int = 500) -> DataFrame:
+    """For each item the ``n`` others that most of its buyers also bought, from distinct pairs of user and item.
+
+    A user of k items adds k * (k - 1) / 2 pairs. The items of heavy users are dealt to blocks of about ``block``, and
+    every two blocks meet in a row of their own, so no task holds all that one user bought.
+    """
+    sizes = bought.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("item_id"), F.col("blocks")).cast("int")
+    lists = bought.join(sizes, "user_id").groupBy("user_id", "blocks", own.alias("own")).agg(F.collect_list("item_id").alias("items"))
+    other = lists.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    met = other.groupBy("user_id", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).agg(
+        F.sort_array(F.collect_list(F.struct("own", "items"))).alias("sides"))
+    # Of two blocks each item of one meets each of the other; within one block each two items meet once.
+    within = F.col("low") == F.col("high")
+    first = met.where(within | (F.size("sides") == 2)).select(
+        within.alias("within"), F.explode(F.get("sides", F.lit(0))["items"]).alias("a"), F.element_at("sides", -1)["items"].alias("items"))
+    pairs = first.select("within", "a", F.explode("items").alias("b")).where(~F.col("within") | (F.col("a") < F.col("b")))
+    counts = pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.count(F.lit(1)).alias("buyers"))
+    both = counts.select("buyers", F.explode(F.array(F.struct(F.col("a").alias("item_id"), F.col("b").alias("companion_id")),
+                                                     F.struct(F.col("b").alias("item_id"), F.col("a").alias("companion_id")))).alias("p"))
+    ranked = top_n_per_group(both.select("p.*", "buyers"), ["item_id"], [F.desc("buyers"), F.asc("companion_id")], n)
+    return ranked.select("item_id", F.col("rank").cast("int").alias("rank"), "companion_id", "buyers")
+
+
+def item_companions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items bought by the same users: for each item, the ten others that most of its buyers also bought."""
+    bought = load_behavior(spark, data_dir).where(F.col("behavior") == "buy").select("user_id", "item_id").distinct()
+    return companions_of(bought)
+
+
+ITEM_COMPANIONS_SQL = """
+WITH b AS (SELECT DISTINCT user_id, item_id FROM user_behavior WHERE behavior = 'buy'),
+p AS (SELECT x.item_id, y.item_id AS companion_id, count(*) AS buyers FROM b x JOIN b y ON x.user_id = y.user_id AND x.item_id <> y.item_id GROUP BY ALL)
+SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY buyers DESC, companion_id) AS INTEGER) AS rank, companion_id, buyers
+FROM p QUALIFY rank <= 10
+"""
+
+
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the users first seen on a day, how many are active again each number of days later."""
+    rows = load_behavior(spark, data_dir).where(F.col("ts").isNotNull())
+    days = rows.select("user_id", F.floor(F.col("ts") / 86400).cast("int").alias("day")).distinct()
+    seen = days.groupBy("user_id").agg(F.min("day").alias("first"), F.collect_list("day").alias("days"))
+    active = seen.select("first", F.explode("days").alias("day")).groupBy("first", (F.col("day") - F.col("first")).alias("days_later")).agg(
+        F.count(F.lit(1)).alias("users"))
+    return active.select(F.date_from_unix_date("first").alias("first_day"), "days_later", "users",
+                         (F.col("users") / F.max("users").over(Window.partitionBy("first"))).alias("share"))
+
+
+USER_RETENTION_SQL = """
+WITH d AS (SELECT DISTINCT user_id, CAST(make_timestamp(ts * 1000000) AS DATE) AS day FROM user_behavior WHERE ts IS NOT NULL),
+f AS (SELECT *, min(day) OVER (PARTITION BY user_id) AS first_day FROM d),
+a AS (SELECT first_day, CAST(day - first_day AS INTEGER) AS days_later, count(*) AS users FROM f GROUP BY ALL)
+SELECT *, users / max(users) OVER (PARTITION BY first_day) AS share FROM a
+"""

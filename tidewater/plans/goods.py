@@ -8,12 +8,13 @@ goods, which dominate both sides, are thereby spread over their time buckets.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import labelled
-from tidewater.operators.scan import running_aggregate
+from tidewater.operators.scan import running_aggregate, with_neighbour
 from tidewater.operators.windows import tumbling_window_end
+from tidewater.plans.chat import weighted_top_words
 from tidewater.tables import read_table
 
 WINDOW_SECONDS = 5
@@ -170,3 +171,88 @@ SELECT encode(goods_id) AS key,
        ts
 FROM goods_updates
 """
+
+
+def with_price_in_force(orders: DataFrame, goods: DataFrame, rows_per_slice: int = 1_000_000) -> DataFrame:
+    """Add to each order the price last announced for its goods by then, the lowest of equally late ones.
+
+    Announcements and orders of one goods are read in time order, and the latest price is carried along as a running
+    maximum. So an old price stays in force however long ago it was announced, and hot goods are worked on in slices.
+    """
+    told = goods.where(F.col("price").isNotNull()).select(
+        "goods_id", F.col("ts").alias("_t"), F.lit(0).alias("_kind"), F.struct("ts", (-F.col("price")).alias("low")).alias("_price")).distinct()
+    asked = orders.select("goods_id", F.col("ts").alias("_t"), F.lit(1).alias("_kind"), F.struct(*orders.columns).alias("_order"))
+    both = told.unionByName(asked, allowMissingColumns=True)
+    scanned = running_aggregate(both, ["goods_id"], ["_t", "_kind"], {"_now": ("max", F.col("_price"))}, rows_per_slice=rows_per_slice)
+    return scanned.where("_kind = 1").select("_order.*", (-F.col("_now.low")).alias("price"))
+
+
+def daily_revenue(orders: DataFrame, goods: DataFrame, rows_per_slice: int = 1_000_000) -> DataFrame:
+    """Orders, quantity and revenue per UTC day and goods; orders with one item id are one order."""
+    once = orders.dropDuplicates(["item_id"]).select("item_id", "goods_id", "ts", F.coalesce("count", F.lit(0)).alias("count"))
+    priced = with_price_in_force(once, goods, rows_per_slice)
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("ts") / 86400).cast("int"))
+    money = (F.col("price") * F.col("count")).cast("decimal(38,2)")
+    return priced.groupBy(day.alias("day"), "goods_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("count").alias("quantity"),
+        F.coalesce(F.sum(money), F.lit(0)).cast("decimal(38,2)").alias("revenue"), F.count_if(F.col("price").isNull()).alias("unpriced"))
+
+
+def goods_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue per goods, each order at the price in force when it was placed."""
+    return daily_revenue(load_orders(spark, data_dir), load_goods(spark, data_dir))
+
+
+GOODS_DAILY_REVENUE_SQL = """
+WITH o AS (SELECT item_id, any_value(goods_id) AS goods_id, any_value(ts) AS ts, coalesce(any_value(count), 0) AS count FROM order_items GROUP BY item_id),
+g AS (SELECT goods_id, ts, min(price) AS price FROM goods_updates WHERE price IS NOT NULL GROUP BY goods_id, ts),
+p AS (SELECT o.*, g.price FROM o ASOF LEFT JOIN g ON o.goods_id = g.goods_id AND o.ts >= g.ts)
+SELECT CAST(ts AS DATE) AS day, goods_id, count(*) AS orders, CAST(sum(count) AS BIGINT) AS quantity,
+       CAST(coalesce(sum(price * count), 0) AS DECIMAL(38,2)) AS revenue, count(*) FILTER (price IS NULL) AS unpriced
+FROM p GROUP BY 1, 2
+"""
+
+
+def price_periods(goods: DataFrame, rows_per_slice: int = 1_000_000) -> DataFrame:
+    """From when to when each price of each goods was in force, and how many announcements repeated it."""
+    lowest = goods.where(F.col("price").isNotNull()).groupBy("goods_id", "ts").agg(F.min("price").alias("price"))
+    near = with_neighbour(lowest, ["goods_id"], ["ts"], {"before": F.col("price")}, rows_per_slice=rows_per_slice)
+    starts = F.when(F.col("before").isNull() | (F.col("before") != F.col("price")), F.col("ts"))
+    named = running_aggregate(near, ["goods_id"], ["ts"], {"valid_from": ("max", starts)}, rows_per_slice=rows_per_slice)
+    periods = named.groupBy("goods_id", "valid_from").agg(F.first("price").alias("price"), F.count(F.lit(1)).alias("announcements"))
+    ended = with_neighbour(periods, ["goods_id"], ["valid_from"], {"valid_to": F.col("valid_from")}, following=True, rows_per_slice=rows_per_slice)
+    return ended.select("goods_id", "valid_from", "valid_to", "price", "announcements")
+
+
+def goods_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price history of every goods, out of repeated and late announcements."""
+    return price_periods(load_goods(spark, data_dir))
+
+
+GOODS_PRICE_HISTORY_SQL = """
+WITH g AS (SELECT goods_id, ts, min(price) AS price FROM goods_updates WHERE price IS NOT NULL GROUP BY goods_id, ts),
+b AS (SELECT *, lag(price) OVER w AS before FROM g WINDOW w AS (PARTITION BY goods_id ORDER BY ts)),
+n AS (SELECT *, sum(CASE WHEN before = price THEN 0 ELSE 1 END) OVER (PARTITION BY goods_id ORDER BY ts) AS period FROM b),
+p AS (SELECT goods_id, min(ts) AS valid_from, any_value(price) AS price, count(*) AS announcements FROM n GROUP BY goods_id, period)
+SELECT goods_id, valid_from, lead(valid_from) OVER (PARTITION BY goods_id ORDER BY valid_from) AS valid_to, price, announcements FROM p
+"""
+
+
+def goods_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three words in goods names that sell most: each counts the ordered quantity of the goods that bear it."""
+    named = load_goods(spark, data_dir).where(F.col("goods_name").isNotNull()).groupBy("goods_id").agg(
+        F.min_by("goods_name", F.struct(-F.unix_micros("ts"), F.col("goods_name"))).alias("name"))
+    sold = load_orders(spark, data_dir).dropDuplicates(["item_id"]).groupBy("goods_id").agg(F.sum("count").alias("weight"))
+    top = weighted_top_words(named.join(sold.where(F.col("weight").isNotNull()), "goods_id"), "name", "weight")
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("weight"), F.asc("word"))))
+    return ranked.select("rank", "word", "weight")
+
+
+GOODS_TOP_WORDS_SQL = """
+WITH n AS (SELECT goods_id, first(goods_name ORDER BY ts DESC, goods_name) AS name FROM goods_updates WHERE goods_name IS NOT NULL GROUP BY goods_id),
+o AS (SELECT item_id, any_value(goods_id) AS goods_id, any_value(count) AS count FROM order_items GROUP BY item_id),
+s AS (SELECT goods_id, sum(count) AS weight FROM o GROUP BY goods_id HAVING sum(count) IS NOT NULL),
+w AS (SELECT unnest(string_split(name, ' ')) AS word, weight FROM n JOIN s USING (goods_id)),
+t AS (SELECT word, CAST(sum(weight) AS BIGINT) AS weight FROM w WHERE word <> '' GROUP BY word)
+SELECT CAST(row_number() OVER (ORDER BY weight DESC, word) AS INTEGER) AS rank, word, weight FROM t QUALIFY rank <= 3
+"""

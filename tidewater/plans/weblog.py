@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.logs import access_event_time, access_line_parses, access_line_parts
 from tidewater.operators.quarantine import ACCEPTED, first_failure, read_outcome, write_split
 from tidewater.operators.ranking import top_n_per_group
-from tidewater.operators.scan import running_aggregate
+from tidewater.operators.scan import running_aggregate, with_neighbour
 from tidewater.operators.windows import shuffle_partitions
 from tidewater.session import job_folder
 from tidewater.tables import read_table
@@ -198,3 +198,41 @@ HOT_PAGES_LATE_ROWS_SQL = f"""
 SELECT "offset", event_time, url FROM ({MARKED_PAGES_SQL})
 WHERE mark IS NOT NULL AND slot * 5 + 600 < epoch(mark) - 60
 """
+
+
+VISIT_GAP_MICROS = 30 * 60 * 1_000_000
+
+
+def visits_of(requests: DataFrame, rows_per_slice: int = 1_000_000) -> DataFrame:
+    """Requests grouped into visits of one address and user, which end after 30 minutes without a request.
+
+    A visit is named by its start, the latest line so far that follows such a pause. The pause is found from each
+    line's predecessor, so a visitor with very many lines is worked on in slices of time.
+    """
+    visitor, order = ["ip", "user_name"], ["event_time", "offset"]
+    near = with_neighbour(requests, visitor, order, {"before": F.col("event_time")}, rows_per_slice=rows_per_slice)
+    pause = F.unix_micros("event_time") - F.unix_micros("before")
+    starts = F.when(F.col("before").isNull() | (pause > VISIT_GAP_MICROS), F.col("event_time"))
+    numbered = running_aggregate(near, visitor, order, {"visit_start": ("max", starts)}, rows_per_slice=rows_per_slice)
+    page = is_page_request(F.col("method"), F.col("url"))
+    at = F.when(page, F.struct(*order))
+    return numbered.groupBy(*visitor, "visit_start").agg(
+        F.max("event_time").alias("visit_end"), F.count(F.lit(1)).alias("requests"), F.count_if(page).alias("pages"),
+        F.min_by("url", at).alias("entry_url"), F.max_by("url", at).alias("exit_url"))
+
+
+def site_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits to the web site: when each began and ended, its requests and pages, and where it entered and left."""
+    return visits_of(load_access(spark, data_dir))
+
+
+SITE_VISITS_SQL = f"""
+WITH a AS (SELECT *, {PAGE_FILTER_SQL} AS page FROM ({ACCESS_PARSE_SQL})),
+b AS (SELECT *, lag(event_time) OVER (PARTITION BY ip, user_name ORDER BY event_time, "offset") AS before FROM a),
+c AS (SELECT *, sum(CASE WHEN before IS NULL OR event_time - before > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+             OVER (PARTITION BY ip, user_name ORDER BY event_time, "offset" ROWS UNBOUNDED PRECEDING) AS visit FROM b)
+SELECT ip, user_name, min(event_time) AS visit_start, max(event_time) AS visit_end, count(*) AS requests,
+       count(*) FILTER (page) AS pages, first(url ORDER BY event_time, "offset") FILTER (page) AS entry_url,
+       last(url ORDER BY event_time, "offset") FILTER (page) AS exit_url
+FROM c GROUP BY ip, user_name, visit
+"""
