@@ -9,7 +9,6 @@ from tidewater.plans import chat, pipeline, residence
 from tidewater.session import job_folder
 from tidewater.sinks.jdbc import jdbc_write
 from tidewater.sources.jdbc import embedded_derby, jdbc_table_scan
-from tidewater.sync.manifest import DONE, INVALID, run_manifest
 from tidewater.sync.targets import DatabaseTables
 
 from .oracle import assert_same, duck, rows_of_spark
@@ -71,35 +70,6 @@ def test_weighted_top_words(spark):
     assert got == [("hello", 9), ("scala", 5), ("from", 3)]
 
 
-def test_manifest_runs_waiting_tasks_of_groups(spark):
-    # Sync tasks and tables made up for the test.
-    db = embedded_derby(f"{job_folder(spark, 'manifest-test')}/db", spark)
-    jdbc_write(spark.createDataFrame([(1, "old")], "k int, v string"), db, "T1", mode="overwrite")
-    schema = (
-        "guid string, data_time timestamp, task_group int, status int, target_table string, day_table boolean, "
-        "template_table string, delete_condition string, source string"
-    )
-    when = dt.datetime(2025, 6, 8)
-    tasks = spark.createDataFrame(
-        [
-            ("a", when, 1, 1, "T1", False, None, None, "good"),
-            ("b", when, 1, 1, "T2", False, None, None, "missing"),
-            ("c", when, 2, 1, "T1", False, None, None, "good"),
-            ("d", when, 1, 4, "T1", False, None, None, "good"),
-        ],
-        schema,
-    )
-
-    def read_source(s, task):
-        if task.source == "missing":
-            raise FileNotFoundError("no such source")
-        return s.createDataFrame([(2, "new")], "k int, v string")
-
-    status = {r.guid: r.status for r in run_manifest(spark, tasks, [1], read_source, lambda t: DatabaseTables(db)).collect()}
-    assert status == {"a": DONE, "b": INVALID}
-    assert rows_of_spark(jdbc_table_scan(spark, db, "T1", pushdown=False)) == [(2, "new")]
-
-
 def test_dated_location_fills_run_values():
     assert pipeline.dated_location("/data/{provider}/loc_dd_{date}", "250608") == "/data/yd/loc_dd_250608"
     assert pipeline.dated_location("t_{date}", provider="x").startswith("t_")

@@ -109,3 +109,20 @@ def weighted_top_words(lines: DataFrame, text: str, weight: str, n: int = 3) ->
     words = lines.select(F.explode(space_words(F.col(text))).alias("word"), F.col(weight).alias("w"))
     totals = words.groupBy("word").agg(F.sum("w").alias("weight"))
     return totals.orderBy(F.col("weight").desc(), F.col("word").asc()).limit(n)
+
+
+BATCH_SECONDS = 3
+
+
+def count_batch_words(messages: DataFrame, seconds: int = BATCH_SECONDS) -> DataFrame:
+    """Word counts that start afresh with every batch of ``seconds``, by the messages' own times."""
+    start = F.timestamp_seconds(F.floor(F.unix_micros("ts") / (seconds * 1_000_000)) * seconds)
+    timed = messages.withColumn("batch_start", start)
+    return words_of(timed, "batch_start").groupBy("batch_start", "word").agg(F.count(F.lit(1)).alias("count"))
+
+
+MESSAGE_BATCH_WORD_COUNTS_SQL = """
+WITH w AS (SELECT make_timestamp(CAST(floor(epoch_us(ts) / 3000000) AS BIGINT) * 3000000) AS batch_start, unnest(string_split(text, ' ')) AS word
+           FROM chat_messages WHERE text IS NOT NULL)
+SELECT batch_start, word, count(*) AS count FROM w WHERE word <> '' GROUP BY ALL
+"""

@@ -65,7 +65,10 @@ def sync_table(
     template: str | None = None,
     delete_condition: str | None = None,
 ) -> SyncOutcome:
-    """Load ``source`` into ``table`` (or its dated table for ``day``) in the mode the arguments pick."""
+    """Load ``source`` into ``table`` (or its dated table for ``day``) in the mode the arguments pick.
+
+    A target that is missing gets the definition of ``template``.
+    """
     target = day_table(table, day) if day is not None else table
     if day is not None and template is None:
         raise ValueError("a day table needs a template table")
@@ -79,9 +82,8 @@ def sync_table(
         if mode == "full_refresh" or mode == "day_rebuild":
             rows = source
         else:
-            if mode == "day_incremental" and not tables.exists(spark, target):
-                tables.create_like(spark, template, target)
-            existing = tables.read(spark, target)
+            missing = template is not None and not tables.exists(spark, target)
+            existing = tables.read(spark, template).limit(0) if missing else tables.read(spark, target)
             rows = _kept(existing, delete_condition).unionByName(source.select(*existing.columns))
         tables.replace(spark, rows, target, template)
     except Exception as exc:

@@ -1,22 +1,29 @@
-"""Running a table of sync tasks once.
-
-The task table holds one row per sync: which source to read, which target to load, whether the
-target is a day table (and its template), and an optional delete condition, plus a status code.
-One pass takes the waiting tasks (status 1) of the requested groups and runs them in order of their
-data time, one after another per target, each as one load of ``tidewater.sync.loads.sync_table``.
-The result is a status table; appending it to a log table gives the sync log. Task rows are
-control records (a short list), so the loop runs over tasks, never over data rows.
+"""Running a table of sync tasks once, with a ledger of what became of each.
+
+The task table holds one row per sync: its group, its status, which rows of which source to read and which target to
+load. One pass takes the waiting tasks of the requested groups in the order of their ids and runs each as one load of
+``tidewater.sync.loads.sync_table``, so a failed or cancelled task leaves its target as it was. Task rows are
+control records (a short list): the loop runs over tasks, never over data rows.
+
+Before a task runs, the ledger says that it is taken; afterwards, how it ended and why. The latest entry of a task is its
+status, so a later pass over the same ledger does not run it again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+from threading import Event, Thread
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.sync.loads import sync_table
+from tidewater.session import path_exists
+from tidewater.sync.loads import conform_by_position, day_table, sync_table
 from tidewater.sync.targets import DatabaseTables, FileTables
 
 WAITING = 1
@@ -27,7 +34,57 @@ READ_FAILED = 5
 WRITE_FAILED = 6
 INVALID = 7
 
-STATUS_SCHEMA = "guid string, target string, mode string, status int, info string, begin_time timestamp, end_time timestamp"
+TIME_LIMIT_SECONDS = 2 * 60 * 60
+ENTRY = "task_id long, status int, at timestamp, success boolean, reason string, rows_written long, target_rows long"
+
+
+@dataclass(frozen=True)
+class Ledger:
+    """Status changes of tasks, appended to a Parquet folder that only one pass writes at a time."""
+
+    folder: str
+
+    def note(self, spark: SparkSession, task_id: int, status: int, reason: str | None = None, rows: tuple = (None, None)) -> None:
+        success = None if status == TAKEN else status == DONE
+        entry = (task_id, status, dt.datetime.now(dt.timezone.utc), success, reason, *rows)
+        spark.createDataFrame([entry], ENTRY).coalesce(1).write.mode("append").parquet(self.folder)
+
+    def entries(self, spark: SparkSession) -> DataFrame:
+        """All changes: a task's begin is its entry as taken, its end the one after."""
+        return spark.read.schema(ENTRY).parquet(self.folder) if path_exists(spark, self.folder) else spark.createDataFrame([], ENTRY)
+
+    def applied(self, tasks: DataFrame) -> DataFrame:
+        """Each task with its latest status and, where it was done, the rows of its load."""
+        latest = self.entries(tasks.sparkSession).groupBy("task_id").agg(F.max_by(F.struct("status", "rows_written", "target_rows"), "at").alias("last"))
+        return tasks.join(latest, "task_id", "left").select(
+            "task_id", F.coalesce("last.status", "status").alias("status"), "last.rows_written", "last.target_rows")
+
+
+@contextmanager
+def cancelled_after(spark: SparkSession, seconds: float) -> Iterator[Event]:
+    """Cancel the Spark jobs that this block starts, and no others, once it has taken ``seconds``.
+
+    The event given tells whether the time ran out.
+    """
+    context, tag, ended, late = spark.sparkContext, f"limit-{uuid.uuid4().hex}", Event(), Event()
+
+    def watch() -> None:
+        if ended.wait(seconds):
+            return
+        late.set()
+        # The block may be between two jobs, so the next ones are cancelled as well.
+        while not ended.wait(0.2):
+            context.cancelJobsWithTag(tag)
+
+    watcher = Thread(target=watch, daemon=True)
+    context.addJobTag(tag)
+    watcher.start()
+    try:
+        yield late
+    finally:
+        ended.set()
+        watcher.join()
+        context.removeJobTag(tag)
 
 
 def _readable(source: DataFrame) -> bool:
@@ -39,40 +96,52 @@ def _readable(source: DataFrame) -> bool:
     return True
 
 
+def _run(spark: SparkSession, task: Row, read_source: Callable[[Row], DataFrame], tables: FileTables | DatabaseTables, template: str,
+         condition: str | None, time_limit: float) -> tuple:
+    """Load one task: its status, the reason, and the rows written and then held."""
+    try:
+        if task.target_table is None:
+            raise ValueError("no target table")
+        source = read_source(task)
+        source.schema
+    except (ValueError, AnalysisException) as invalid:
+        return INVALID, str(invalid).splitlines()[0]
+    day = task.source_day if task.day_table else None
+    with cancelled_after(spark, time_limit) as late:
+        try:
+            rows = conform_by_position(source, tables.read(spark, template).schema)
+            outcome = sync_table(spark, tables, rows, task.target_table, day=day, template=template, delete_condition=condition)
+            reason = outcome.error
+        except Exception as failed:
+            outcome, reason = None, str(failed).splitlines()[0]
+        if not (outcome and outcome.success):
+            readable = _readable(source)
+            return (TIMED_OUT, f"cancelled after {time_limit} seconds") if late.is_set() else (WRITE_FAILED if readable else READ_FAILED, reason)
+    target = day_table(task.target_table, day) if day else task.target_table
+    return DONE, None, (rows.count(), tables.read(spark, target).count())
+
+
 def run_manifest(
     spark: SparkSession,
     tasks: DataFrame,
     groups: Sequence[int],
-    read_source: Callable[[SparkSession, Row], DataFrame],
-    target_of: Callable[[Row], FileTables | DatabaseTables],
+    read_source: Callable[[Row], DataFrame],
+    tables: FileTables | DatabaseTables,
+    template: str,
+    ledger: Ledger,
+    delete_condition: Callable[[Row], str | None] = lambda task: None,
+    time_limit: float = TIME_LIMIT_SECONDS,
 ) -> DataFrame:
-    """Run the waiting tasks of ``groups`` and return one status row per task.
+    """Run the waiting tasks of ``groups`` by id and return every task's status and load.
 
-    ``read_source`` builds a task's source DataFrame; ``target_of`` names where its target table is kept.
-    A task whose source cannot be built is invalid (7). A failed load is a read failure (5) if the
-    source cannot be read to its end, else a write failure (6); the target stays as it was.
+    ``tasks`` has ``task_id, group_id, status, target_table, day_table, source_day`` and whatever ``read_source`` needs to
+    build a task's rows; where that raises an error, the task is invalid. Targets have the columns of
+    ``template``, which the source fills by position. A load that fails counts as a failed read if its source cannot be read
+    to the end, else as a failed write; one that takes longer than ``time_limit`` seconds is cancelled.
     """
-    waiting = (
-        tasks.where((F.col("status") == WAITING) & F.col("task_group").isin(list(groups)))
-        .orderBy("target_table", "data_time", "guid")
-        .collect()
-    )
-    results = []
+    now = ledger.applied(tasks).select("task_id", F.col("status").alias("now"))
+    waiting = tasks.join(now, "task_id").where((F.col("now") == WAITING) & F.col("group_id").isin(list(groups))).orderBy("task_id").collect()
     for task in waiting:
-        begin = dt.datetime.now(dt.timezone.utc)
-        try:
-            source = read_source(spark, task)
-            source.schema
-        except Exception as exc:
-            results.append((task.guid, task.target_table, None, INVALID, str(exc).splitlines()[0], begin, begin))
-            continue
-        day = task.data_time.date() if task.day_table else None
-        outcome = sync_table(
-            spark, target_of(task), source, task.target_table,
-            day=day, template=task.template_table if task.day_table else None,
-            delete_condition=task.delete_condition,
-        )
-        end = dt.datetime.now(dt.timezone.utc)
-        status = DONE if outcome.success else WRITE_FAILED if _readable(source) else READ_FAILED
-        results.append((task.guid, outcome.target, outcome.mode, status, outcome.error or "ok", begin, end))
-    return spark.createDataFrame(results, STATUS_SCHEMA)
+        ledger.note(spark, task.task_id, TAKEN)
+        ledger.note(spark, task.task_id, *_run(spark, task, read_source, tables, template, delete_condition(task), time_limit))
+    return ledger.applied(tasks)
