@@ -6,7 +6,7 @@ Windows are judged on the input, not on what is left of it.
 
 Every window has an anchor, the smallest hash among its runs of ``ANCHOR`` words, so equal windows have
 equal anchors, and neighbouring windows mostly share one. Windows travel to the task of their anchor in
-packed runs: four bytes a window instead of a row. A task first settles repeats among the documents
+packed runs: the eight bytes of its hash instead of a row. A task first settles repeats among the documents
 that it reads, and sends on only the first window of each kind; a passage that a third of all documents
 share thus reaches the task of its anchor once per slice of the input, not once per document.
 
@@ -31,7 +31,7 @@ from tidewater.llm.words import chunks, mix, powers, run_hashes, word_hashes
 WINDOW, ANCHOR = 20, 6
 _SLICE_BYTES = 4 << 20
 _NO_ID = np.iinfo(np.int64).max
-_PACKED = "part int, ids binary, tags binary, anchors binary, starts binary, counts binary, hashes binary"
+_PACKED = "part int, ids binary, tags binary, starts binary, counts binary, hashes binary"
 _SPANS = "span_id long, span_tag int, start int, stop int"
 
 
@@ -91,15 +91,15 @@ def _spans(ids, tags, starts, window) -> pa.RecordBatch:
 def _pack(parts: int, window: int):
     names = [c.split()[0] for c in _PACKED.split(", ")]
 
-    def packed(part, ids, tags, anchors, starts, hashes):
+    def packed(part, ids, tags, starts, hashes):
         """A record for each part: documents and starts of runs, and the hashes of their windows."""
         order = np.argsort(part, kind="stable")
-        part, ids, tags, anchors, starts, hashes = (x[order] for x in (part, ids, tags, anchors, starts, hashes))
-        heads = _runs(part, ids, tags, anchors, starts=starts)
+        part, ids, tags, starts, hashes = (x[order] for x in (part, ids, tags, starts, hashes))
+        heads = _runs(part, ids, tags, starts=starts)
         counts = np.diff(np.r_[heads, len(part)]).astype(np.uint32)
         cuts, own = np.flatnonzero(np.r_[True, part[1:] != part[:-1]]), np.searchsorted(heads, np.flatnonzero(np.r_[True, part[1:] != part[:-1]]))
         pieces = [[x[a:b].tobytes() for a, b in zip(own, np.r_[own[1:], len(heads)])]
-                  for x in (ids[heads], tags[heads], anchors[heads], starts[heads].astype(np.uint32), counts)]
+                  for x in (ids[heads], tags[heads], starts[heads].astype(np.uint32), counts)]
         pieces.append([hashes[a:b].tobytes() for a, b in zip(cuts, np.r_[cuts[1:], len(part)])])
         return pa.RecordBatch.from_arrays([pa.array(part[cuts].astype(np.int32)), *(pa.array(p, pa.binary()) for p in pieces)], names=names)
 
@@ -114,8 +114,7 @@ def _pack(parts: int, window: int):
                 own_ids, own_tags = ids[begin:end], tags[begin:end]
                 later, first = _later(hashes, _places(own_ids, own_tags)[rows] + starts)
                 part = (anchors[first] % np.uint64(parts)).astype(np.int64)
-                yield packed(part, own_ids[rows[first]], own_tags[rows[first]], (anchors[first] >> np.uint64(32)).astype(np.uint32),
-                             starts[first], (hashes[first] >> np.uint64(32)).astype(np.uint32))
+                yield packed(part, own_ids[rows[first]], own_tags[rows[first]], starts[first], hashes[first])
                 if later.any():
                     # Settled here: sent on without a hash, to a part chosen by the document.
                     rows, starts = rows[later], starts[later]
@@ -127,33 +126,32 @@ def _pack(parts: int, window: int):
                     cuts = np.flatnonzero(np.r_[True, part[order][1:] != part[order][:-1]])
                     slices = [order[a:b] for a, b in zip(cuts, np.r_[cuts[1:], len(order)])]
                     columns = [[x[s].tobytes() for s in slices] for x in (own_ids[rows], own_tags[rows])]
-                    columns += [[b""] * len(slices)] + [[x[s].tobytes() for s in slices] for x in (starts, counts)] + [[b""] * len(slices)]
+                    columns += [[x[s].tobytes() for s in slices] for x in (starts, counts)] + [[b""] * len(slices)]
                     yield pa.RecordBatch.from_arrays([pa.array(part[order][cuts].astype(np.int32)), *(pa.array(c, pa.binary()) for c in columns)], names=names)
 
     return pack
 
 
 def _settle(window: int):
-    kinds = [np.int64, np.int32, np.uint32, np.uint32, np.uint32, np.uint32]
+    kinds = [np.int64, np.int32, np.uint32, np.uint32, np.uint64]
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_: list[list[np.ndarray]] = []
         for batch in batches:
-            for row in zip(*(batch.column(i).to_pylist() for i in range(1, 7))):
-                ids, tags, anchors, starts, counts, hashes = (np.frombuffer(x, k) for x, k in zip(row, kinds))
+            for row in zip(*(batch.column(i).to_pylist() for i in range(1, 6))):
+                ids, tags, starts, counts, hashes = (np.frombuffer(x, k) for x, k in zip(row, kinds))
                 if len(hashes):
-                    open_.append([ids, tags, anchors, starts, counts, hashes])
+                    open_.append([ids, tags, starts, counts, hashes])
                 else:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(ids), pa.array(tags), pa.array(starts.astype(np.int32)), pa.array((starts + counts + (window - 1)).astype(np.int32))],
                         names=["span_id", "span_tag", "start", "stop"])
         if open_:
-            ids, tags, anchors, starts, counts, hashes = (np.concatenate(x) for x in zip(*open_))
+            ids, tags, starts, counts, hashes = (np.concatenate(x) for x in zip(*open_))
             open_.clear()
             step = np.arange(len(hashes)) - np.repeat(np.cumsum(counts, dtype=np.int64) - counts, counts)
             starts = np.repeat(starts.astype(np.int64), counts) + step
-            keys = (np.repeat(anchors, counts).astype(np.uint64) << np.uint64(32)) | hashes
-            later, _ = _later(keys, np.repeat(_places(ids, tags), counts) + starts)
+            later, _ = _later(hashes, np.repeat(_places(ids, tags), counts) + starts)
             own = np.repeat(np.arange(len(ids)), counts)[later]
             if later.any():
                 yield _spans(ids[own], tags[own], starts[later], window)
