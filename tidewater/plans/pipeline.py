@@ -18,8 +18,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.functions.udfs import register_sql_functions
+from tidewater.plans.residence import shard_registry, write_registered_shards
 from tidewater.session import job_folder
-from tidewater.sinks.files import read_dated_shards, write_dated_shards
+from tidewater.sinks.files import read_dated_shards
 from tidewater.tables import read_table
 
 DEFAULT_PROVIDER = "yd"
@@ -110,23 +111,29 @@ CELL_SOURCE_SQL = "SELECT eci, cell_lon, cell_lat FROM cell WHERE coverage_type
 
 
 def residence_pipeline(data_dir: str, out_root: str, run_date: dt.date, target_schema) -> Pipeline:
-    """The residence daily job as a spec: two sources with derived views, one SQL step, and the
-    dated target split per city."""
-    target = dated_location(f"{out_root}/residence_ru1_near_cell_{{date}}", f"{run_date:%y%m%d}")
+    """The residence daily job as a spec: two sources with derived views, one SQL step, the dated target split per
+    registered city, and the rows of other cities beside it."""
+    target, rest = (dated_location(f"{out_root}/{name}_{{date}}", f"{run_date:%y%m%d}") for name in ("residence_ru1_near_cell", "unrouted"))
+
+    def route(rows: DataFrame) -> None:
+        registry = shard_registry(read_table(rows.sparkSession, data_dir, "cell_config"))
+        write_registered_shards(rows.to(target_schema), registry, target).write.parquet(rest)
+
     return Pipeline(
         sources=[
             Source("residence", lambda s: read_table(s, data_dir, "residence_daily"), RESIDENCE_SOURCE_SQL),
             Source("cell", lambda s: read_table(s, data_dir, "cell_config"), CELL_SOURCE_SQL, cache=True),
         ],
         steps=[Step("near_indoor_cell", NEAR_INDOOR_STEP)],
-        outputs=[Output("near_indoor_cell", lambda df: write_dated_shards(df, target, "city_id", template=target_schema))],
+        outputs=[Output("near_indoor_cell", route)],
         params={"run_date": run_date},
     )
 
 
 def residence_sql_pipeline(spark: SparkSession, data_dir: str, run_date: dt.date = dt.date(2025, 6, 8)) -> DataFrame:
-    """The residence near-indoor-cell job run from its SQL pipeline spec; returns the dated target."""
+    """The residence near-indoor-cell job run from its SQL pipeline spec; returns all rows that it found."""
     schema = read_table(spark, data_dir, "residence_daily").schema
     root = job_folder(spark, "residence_sql_pipeline")
     run_pipeline(spark, residence_pipeline(data_dir, root, run_date, schema))
-    return read_dated_shards(spark, f"{root}/residence_ru1_near_cell_{run_date:%y%m%d}", schema, "city_id")
+    written = read_dated_shards(spark, f"{root}/residence_ru1_near_cell_{run_date:%y%m%d}", schema, "city_id")
+    return written.unionByName(spark.read.schema(schema).parquet(f"{root}/unrouted_{run_date:%y%m%d}"))
