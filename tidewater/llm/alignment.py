@@ -10,8 +10,7 @@ aligns the texts again and looks their pairs up; the stored keys verify every hi
 more are split by the first tokenizer's ids, and each part has its own pass.
 
 Neither tokenizer joins letters across a single space between two other characters, so texts are aligned word by
-word, and recent words are remembered. Null and empty texts, and texts that one of the tokenizers can't give back byte by
-byte, have no tokens.
+word, and recent words are remembered. Null and empty texts, and texts that the pieces can't give back byte by byte, have no tokens.
 """
 
 from __future__ import annotations
@@ -37,7 +36,7 @@ from tidewater.llm.words import chunks
 
 KNOWN, HELD, PAIRS, SEGMENT = 200_000, 1 << 20, 1 << 22, 1 << 14
 NUMBERS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
-_WORDS = re.compile(r"(?<=\S) (?=\S)")
+_WORDS = re.compile(r" (?<=\S )(?=\S)")
 
 
 @dataclass(frozen=True)
@@ -128,10 +127,11 @@ class Aligner:
         ids, sizes = [first, np.fromiter(chain.from_iterable(second), np.int64)], [sizes, np.array([len(i) for i in second], np.int64)]
         failed = np.zeros(len(words), bool)
         raw = "".join([f" {w}" for w in words]).encode()
-        if any(b"".join(map(table.__getitem__, i.tolist())) != raw for table, i in zip(own.bytes, ids)):
-            for table, i, n in zip(own.bytes, ids, sizes):
-                ends = np.cumsum(n).tolist()
-                failed |= [b"".join(map(table.__getitem__, i[j:k].tolist())) != f" {w}".encode() for w, j, k in zip(words, [0, *ends], ends)]
+        # Byte pairs give every text back; pieces may not.
+        piece = own.bytes[1].__getitem__
+        if b"".join(map(piece, ids[1].tolist())) != raw:
+            ends = np.cumsum(sizes[1]).tolist()
+            failed = np.array([b"".join(map(piece, ids[1][j:k].tolist())) != f" {w}".encode() for w, j, k in zip(words, [0, *ends], ends)])
             for k in range(2):
                 ids[k] = ids[k][~np.repeat(failed, sizes[k])]
                 sizes[k] = np.where(failed, 0, sizes[k])
