@@ -131,8 +131,9 @@ def recount_edited(df: DataFrame, edits: str = "edits", text: str = "text", rank
             out = []
             for own, changes, chars, tokens in zip(*(batch.column(i).to_pylist() for i in places[:4])):
                 tree, encoded, own = TokenTree(chars, tokens), 0, own or ""
+                size = len(own)
                 for change in reversed(changes or []):
-                    own, more = tree.edit(own, change["start"], change["end"], change["text"] or "", lambda s: len(encode(s)))
+                    own, more = tree.edit(own, min(change["start"], size), min(change["end"], size), change["text"] or "", lambda s: len(encode(s)))
                     encoded += more
                 out.append((own, changes, tree.chars, tree.tokens, tree.tokens[1], encoded))
             columns = list(batch.columns)
