@@ -22,7 +22,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.spans import SPAN, find_spans
+from tidewater.llm.spans import SPAN, find_spans, once, with_cover
 from tidewater.llm.store import free_name
 
 KINDS = ("assign", "access", "hex", "random")
@@ -106,8 +106,9 @@ def find_secrets(docs: DataFrame, text: str = "text", rate: float = 0.01) -> Dat
     docs = docs.drop(*[c for c in docs.columns if c.lower() == "secrets"])
     name = free_name(docs, "secret_candidates")
     docs = docs.withColumn("secrets", known_secrets(F.col(text)))
-    free = F.filter(find_spans(F.col(text), CANDIDATE, 3), lambda s: ~F.exists("secrets", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
-    tried = docs.withColumn(name, F.transform(free, lambda s: F.struct(s.alias("span"), _strength(s["hit"]).alias("strength"), _band(s["hit"]).alias("band"))))
+    free = once(find_spans(F.col(text), CANDIDATE, 3), lambda spans: F.filter(with_cover(spans, F.col("secrets")), lambda s: ~s["covered"]))
+    tried = docs.withColumn(name, F.transform(free, lambda s: F.struct(
+        s["span"].alias("span"), _strength(s["span"]["hit"]).alias("strength"), _band(s["span"]["hit"]).alias("band"))))
     tests = tried.select(F.explode(name).alias("c")).groupBy("c.band", F.least(F.lit(_BINS), F.floor("c.strength")).alias("bin")).count().collect()
     needed = []
     for band in sorted({r["band"] for r in tests}):
