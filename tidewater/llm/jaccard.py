@@ -10,7 +10,8 @@ A document is the set of its distinct shingles. Equal sets count once. Two sets
 * Sets that meet in the index form groups. In a group a pivot set is compared with all others, and
   their answers derive from the pivot's. Sets close to it are linked through it. By the triangle
   inequality of the Jaccard distance they need no comparison with each other, nor with sets far from the pivot.
-  Groups too large for a task take their first pivots as distributed joins.
+  Groups too large for a task take their first pivots as distributed joins, as long as each pivot settles half of what
+  is open. The rest is cut into blocks, and every two blocks meet in a task of their own.
 
 Letters A to Z count as a to z. A text of one to four words has its whole word sequence as its only shingle. Null
 and blank texts have none and link with nothing, not even each other. Ids may repeat or be null; a null id is
@@ -19,6 +20,7 @@ never the smallest of a component unless there is no other.
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,7 +34,8 @@ from tidewater.llm.store import free_name, shuffle_width, stored
 from tidewater.llm.words import chunks, mix, shingle_sets, word_hashes
 
 SHARE = 0.75
-GROUP_SETS = 20_000
+#: Shingles of a group that one task compares.
+GROUP_SHINGLES = 4_000_000
 _SLICE_BYTES = 2 << 20
 
 
@@ -191,34 +194,51 @@ def _index(share: float):
 
 
 def link_group(signs: np.ndarray, sizes: np.ndarray, tokens: np.ndarray, first: np.ndarray, share: float = SHARE) -> list[tuple[int, int]]:
-    """Links that connect the sets of one group just as all links between them would."""
-    root, links = np.arange(len(signs)), []
+    """Links that connect the sets of one group just as all links between them would.
+
+    A pivot is compared only with sets that have a shingle in common with it; all others are at distance 1.
+    """
+    count = len(signs)
+    root, links, alive = np.arange(count), [], np.ones(count, bool)
+    members, left = {i: [i] for i in range(count)}, np.ones(count, np.int64)
     _, tokens = np.unique(tokens, return_inverse=True)
-    active, mark = np.argsort(sizes, kind="stable"), np.zeros(tokens.max(initial=0) + 2, np.int64)
-    lengths = np.diff(first)
-    while len(active) > 1 and (root[active] != root[active[0]]).any():
+    owners = np.repeat(np.arange(count), np.diff(first))
+    queue, open_groups, indexed = [(1, i) for i in range(count)], count, 0
+    while open_groups > 1:
         # Each pivot comes from the smallest component still open, whose sets have most to learn.
-        labels, where, members = np.unique(root[active], return_inverse=True, return_counts=True)
-        pivot = active[np.argmin(members[where])]
-        mark[tokens[first[pivot] : first[pivot + 1]]] = 1
-        ends = np.cumsum(lengths[active])
-        flat = np.arange(ends[-1]) + np.repeat(first[active] - ends + lengths[active], lengths[active])
-        sums = np.r_[0, np.cumsum(mark[tokens[flat]])]
-        shared = sums[ends] - sums[ends - lengths[active]]
-        mark[tokens[first[pivot] : first[pivot + 1]]] = 0
-        union = sizes[active] + sizes[pivot] - shared
-        linked = 100 * shared >= round(100 * share) * union
-        for y in active[linked & (root[active] != root[pivot])]:
-            if root[y] != root[pivot]:
+        size, label = heapq.heappop(queue)
+        if label not in members or size != left[label]:
+            continue
+        while not alive[members[label][-1]]:
+            members[label].pop()
+        pivot = members[label][-1]
+        if 2 * alive.sum() <= indexed or not indexed:
+            held = np.flatnonzero(alive[owners])
+            held = held[np.argsort(tokens[held], kind="stable")]
+            starts, lists, indexed = np.searchsorted(tokens[held], np.arange(tokens.max(initial=0) + 2)), owners[held], int(alive.sum())
+        own = tokens[first[pivot] : first[pivot + 1]]
+        met, shared = np.unique(np.concatenate([lists[starts[t] : starts[t + 1]] for t in own]), return_counts=True)
+        met, shared = met[alive[met]], shared[alive[met]]
+        union = sizes[met] + sizes[pivot] - shared
+        for y in met[100 * shared >= round(100 * share) * union]:
+            other = int(root[y])
+            if other != label:
                 links.append((int(signs[pivot]), int(signs[y])))
-                root[root == root[y]] = root[pivot]
-        far = 1 - shared / union
-        others = root[active] != root[pivot]
-        nearest = far[others].min(initial=2.0)
+                small, label = sorted((label, other), key=lambda x: len(members[x]))
+                root[members[small]] = label
+                members[label] += members.pop(small)
+                left[label] += left[small]
+                open_groups -= 1
+        far, others = 1 - shared / union, root[met] != label
         # Whatever a set near the pivot links with is near enough to the pivot to be of its component.
-        done = ~others & (far < nearest - (1 - share) - 1e-9)
-        done[active == pivot] = True
-        active = active[~done]
+        done = met[~others & (far < far[others].min(initial=1.0) - (1 - share) - 1e-9)]
+        alive[done] = alive[pivot] = False
+        left[label] -= len(np.union1d(done, pivot))
+        if left[label]:
+            heapq.heappush(queue, (int(left[label]), label))
+        else:
+            del members[label]
+            open_groups -= 1
     return links
 
 
@@ -246,44 +266,61 @@ def _link(share: float):
     return link
 
 
-def _pivot_round(sets: DataFrame, large: DataFrame, share: float) -> tuple[DataFrame, DataFrame]:
+def _pivot_round(waiting: DataFrame, share: float) -> tuple[DataFrame, DataFrame]:
     """Compare each large group with one pivot: the links found, and the sets that still need comparing."""
-    waiting = sets.join(large.select("grp"), "grp")
     pivots = waiting.groupBy("grp").agg(F.min(F.struct("sign", "n", "tokens")).alias("pivot"))
     met = waiting.join(pivots, "grp").withColumn("shared", F.size(F.array_intersect("tokens", "pivot.tokens")))
     met = met.withColumn("union", F.col("n") + F.col("pivot.n") - F.col("shared"))
-    met = stored(met.select("grp", "sign", "n", "tokens", F.col("pivot.sign").alias("pivot"), (1 - F.col("shared") / F.col("union")).alias("far"),
+    met = stored(met.select("grp", "weight", "sign", "n", "tokens", F.col("pivot.sign").alias("pivot"), (1 - F.col("shared") / F.col("union")).alias("far"),
                             (100 * F.col("shared") >= round(100 * share) * F.col("union")).alias("linked")), "jaccard-pivots")
     nearest = met.filter("not linked").groupBy("grp").agg(F.min("far").alias("nearest"))
     left = met.join(nearest, "grp").filter((F.col("sign") != F.col("pivot")) & (~F.col("linked") | (F.col("far") >= F.col("nearest") - (1 - share) - 1e-9)))
-    return met.filter("linked and sign <> pivot").select("pivot", "sign"), left.select("grp", "sign", "n", "tokens")
+    return met.filter("linked and sign <> pivot").select("pivot", "sign"), left.select("grp", "weight", "sign", "n", "tokens")
+
+
+def _in_blocks(sets: DataFrame, group_shingles: int) -> DataFrame:
+    """Groups as they are, and those above ``group_shingles`` as blocks of half that size of which every two meet."""
+    blocks = F.when(F.col("weight") > group_shingles, F.ceil(2 * F.col("weight") / group_shingles)).otherwise(1).cast("int")
+    own = F.pmod(F.xxhash64("sign"), blocks).cast("int")
+    others = F.filter(F.sequence(F.lit(0), blocks - 1), lambda k: (k != own) | (blocks == 1))
+    dealt = sets.withColumn("own", own).withColumn("other", F.explode(others))
+    return dealt.select(F.xxhash64("grp", F.least("own", "other"), F.greatest("own", "other")).alias("grp"), "sign", "n", "tokens")
 
 
-def similar_sets(docs: DataFrame, text: str = "text", share: float = SHARE, group_sets: int = GROUP_SETS) -> DataFrame:
+def similar_sets(docs: DataFrame, text: str = "text", share: float = SHARE, group_shingles: int = GROUP_SHINGLES) -> DataFrame:
     """``node`` and ``component`` for the signatures of all sets that link with a different set."""
     # Packed shingles are small, and the fewer the parts, the less often a set's signature travels.
     parts = -(-shuffle_width(docs.sparkSession) // 2)
     packed = docs.select(text).mapInArrow(_pack(parts), "part int, signs binary, sizes binary, counts binary, low binary, high binary")
     common = packed.repartitionById(parts, "part").mapInArrow(_count(parts), _COUNTED)
     whole = common.repartitionById(parts, "part").mapInArrow(_index(share), "sign long, n long, lists array<long>, tokens array<long>")
-    sets = stored(whole, "jaccard-sets")
+    sets = stored(whole.withColumn("held", F.size("tokens")), "jaccard-sets")
     lists = sets.select("sign", F.explode("lists").alias("key"))
     leads = lists.groupBy("key").agg(F.min("sign").alias("lead"), F.max("sign").alias("last")).filter("lead <> last").select("key", "lead")
     groups = components(lists.join(leads, "key").select("sign", "lead").distinct())
+    placed = sets.select("sign", "held").join(groups, F.col("sign") == F.col("node"))
+    large = stored(placed.groupBy(F.col("component").alias("grp")).agg(F.sum("held").alias("weight")).filter(F.col("weight") > group_shingles), "jaccard-large")
     sets = sets.join(groups, sets["sign"] == groups["node"]).select(F.col("component").alias("grp"), "sign", "n", "tokens")
     links = docs.sparkSession.createDataFrame([], "a long, b long")
-    while (large := sets.groupBy("grp").count().filter(F.col("count") > group_sets)).head():
-        found, left = _pivot_round(sets, large, share)
-        links, sets = links.unionAll(found), sets.join(large, "grp", "left_anti").unionAll(left)
+    if large.head():
+        waiting, sets = sets.join(large, "grp"), sets.join(large, "grp", "left_anti")
+        while waiting.head():
+            found, left = _pivot_round(waiting, share)
+            now = left.groupBy("grp").agg(F.sum(F.size("tokens")).alias("now"))
+            left = stored(left.join(now, "grp").withColumn("again", (F.col("now") > group_shingles) & (2 * F.col("now") <= F.col("weight"))).select(
+                "grp", F.col("now").alias("weight"), "sign", "n", "tokens", "again"), "jaccard-left")
+            # A pivot that leaves most of a group open shows that the group is loose: the rest of it is compared block by block.
+            links, sets = links.unionAll(found), sets.unionAll(_in_blocks(left.filter("not again"), group_shingles))
+            waiting = left.filter("again").drop("again")
     ordered = sets.repartition(2 * parts, "grp").sortWithinPartitions("grp")
     return components(links.unionAll(ordered.mapInArrow(_link(share), "a long, b long")))
 
 
-def join_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", share: float = SHARE, group_sets: int = GROUP_SETS) -> DataFrame:
+def join_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", share: float = SHARE, group_shingles: int = GROUP_SHINGLES) -> DataFrame:
     """One row per document: its id, ``n_shingles`` and ``component_id``, the smallest id that links lead to."""
     schema = StructType([StructField("id", docs.schema[doc_id].dataType)]).add("sign", "long").add("n", "long")
     members = stored(docs.select(doc_id, text).mapInArrow(_signatures, schema), "jaccard-members")
-    similar = similar_sets(docs, text, share, group_sets)
+    similar = similar_sets(docs, text, share, group_shingles)
     placed = members.join(similar, members["sign"] == similar["node"], "left").select(
         "id", "n", F.coalesce("component", "sign").alias("component"))
     least = placed.filter("n > 0").groupBy("component").agg(F.min("id").alias("least"))
@@ -291,7 +328,7 @@ def join_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         F.col("id").alias(doc_id), F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("least")).otherwise(F.col("id")).alias("component_id"))
 
 
-def one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", share: float = SHARE, group_sets: int = GROUP_SETS) -> DataFrame:
+def one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", share: float = SHARE, group_shingles: int = GROUP_SHINGLES) -> DataFrame:
     """The documents without near copies: of each component the one of smallest id stays, whole as it came.
 
     Equal ids go by a hash of the text; of rows with the same id and text one stays. Documents without words all stay.
@@ -305,7 +342,7 @@ def one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", s
                 yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *found.columns[1:]], names=schema.names)
 
     members = stored(docs.select(doc_id, F.xxhash64(text), text).mapInArrow(sign_texts, schema), "jaccard-members").filter("n > 0")
-    placed = members.join(similar_sets(docs, text, share, group_sets), F.col("sign") == F.col("node"), "left")
+    placed = members.join(similar_sets(docs, text, share, group_shingles), F.col("sign") == F.col("node"), "left")
     best = F.min(F.struct(F.col("id").isNull(), F.col("id").alias(own), F.col("hash").alias(mark)))
     kept = placed.groupBy(F.coalesce("component", "sign").alias("component")).agg(best.alias("best")).select(f"best.{own}", f"best.{mark}")
     keyed = docs.withColumn(place, F.xxhash64(text))
