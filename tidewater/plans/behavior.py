@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.dates import utc_day_of_seconds
 from tidewater.operators.quarantine import ACCEPTED, first_failure, read_outcome, write_split
 from tidewater.operators.ranking import top_n_per_group
+from tidewater.operators.sampling import draws
 from tidewater.operators.windows import sliding_window_counts
 from tidewater.session import job_folder
 from tidewater.sources.records import read_user_behavior
@@ -302,3 +303,37 @@ f AS (SELECT *, min(day) OVER (PARTITION BY user_id) AS first_day FROM d),
 a AS (SELECT first_day, CAST(day - first_day AS INTEGER) AS days_later, count(*) AS users FROM f GROUP BY ALL)
 SELECT *, users / max(users) OVER (PARTITION BY first_day) AS share FROM a
 """
+
+
+def purchase_rates(rows: DataFrame, samples: int = 1000, seed: int = 0) -> DataFrame:
+    """Purchases per view of every day, and where 95% of the rates lie when the day's users are drawn again with replacement.
+
+    Users with as many views and purchases as each other are drawn together, so the work grows with the
+    different pairs of these numbers, not with users times samples.
+    """
+    day = F.date_from_unix_date(F.floor(F.col("ts") / 86400).cast("int"))
+    kept = rows.where(F.col("ts").isNotNull() & F.col("behavior").isin("pv", "buy"))
+    users = kept.groupBy(day.alias("day"), "user_id").agg(
+        F.count_if(F.col("behavior") == "pv").alias("views"), F.count_if(F.col("behavior") == "buy").alias("purchases"))
+    alike = users.groupBy("day", "views", "purchases").agg(F.count(F.lit(1)).alias("users"))
+    total = lambda c: F.sum(F.col(c) * F.col("users")).alias(c)
+    days = alike.groupBy("day").agg(F.sum("users").alias("users"), total("views"), total("purchases")).where("views > 0")
+    drawn = alike.select("day", "views", "purchases", F.posexplode(
+        draws(F.col("users"), F.xxhash64(F.lit(seed), "day", "views", "purchases"), samples)).alias("sample", "users"))
+    rates = drawn.groupBy("day", "sample").agg(total("views"), total("purchases")).where("views > 0")
+    ends = rates.groupBy("day").agg(F.percentile(F.col("purchases") / F.col("views"), [0.025, 0.975]).alias("ends"))
+    return days.join(ends, "day", "left").select(
+        "day", "users", "views", "purchases", (F.col("purchases") / F.col("views")).alias("rate"), F.col("ends")[0].alias("low"), F.col("ends")[1].alias("high"))
+
+
+def purchase_rate_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily purchases per view with a 95% range."""
+    return purchase_rates(load_behavior(spark, data_dir))
+
+
+#: The columns that do not depend on draws.
+PURCHASE_RATE_SQL = """
+SELECT CAST(make_timestamp(ts * 1000000) AS DATE) AS day, count(DISTINCT user_id) AS users, count(*) FILTER (behavior = 'pv') AS views,
+  count(*) FILTER (behavior = 'buy') AS purchases, count(*) FILTER (behavior = 'buy') / count(*) FILTER (behavior = 'pv') AS rate
+FROM user_behavior WHERE ts IS NOT NULL AND behavior IN ('pv', 'buy') GROUP BY 1 HAVING views > 0
+"""
