@@ -228,6 +228,11 @@ def held_out(doc_id: Column) -> Column:
 
 
 def in_known_language(df: DataFrame, model: LanguageModel | None, text: str = "text", least: float = 0.5) -> DataFrame:
-    """The documents whose language is known with a score of at least ``least``, with the columns they came with."""
+    """The documents whose language is known with a score of at least ``least``, with the columns they came with.
+
+    Without a model no language is known, and all documents with letters stay.
+    """
+    if model is None:
+        return df.filter(F.rlike(F.col(text), F.lit(r"\pL")))
     lang_pred, score = free_name(df, "lang_pred"), free_name(df, "lang_score")
     return with_language(df, model, text, lang_pred, score).filter(F.col(score) >= least).select(*df.columns)
