@@ -25,3 +25,11 @@ CASES = [
 def test_matches_sql(spark, data_root, folder, job, sql):
     d = f"{data_root}/{folder}"
     assert_same(job(spark, d), duck(d), sql)
+
+
+def test_equal_records_are_dealt_before_they_are_compared(spark, sf001):
+    own = spark.createDataFrame([(1, None, "pv"), (1, None, "pv"), (1, 2, "pv "), (1, 2, "pv"), (None, None, None), (None, None, None)], "a int, b int, c string")
+    assert sorted(map(str, b.distinct_records(own, 3).collect())) == sorted(map(str, set(own.collect())))
+    # A task that reads a slice of the files keeps none of its rows: both comparing steps come after the only exchange.
+    plan = b.behavior_dedup(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("HashAggregate") == 2 and plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")

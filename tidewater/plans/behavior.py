@@ -18,6 +18,7 @@ from tidewater.operators.sampling import draws
 from tidewater.operators.windows import sliding_window_counts
 from tidewater.session import job_folder
 from tidewater.sources.records import read_user_behavior
+from tidewater.streaming.replay import input_bytes
 from tidewater.tables import table_path
 
 # The four behaviour words of a well-formed record.
@@ -26,6 +27,9 @@ STANDARD_BEHAVIORS = ("pv", "buy", "cart", "fav")
 HOUR = 3600
 FIVE_MINUTES = 300
 
+# Input of which one task keeps the different records in memory, where they take many times the room of a Parquet file.
+PART_BYTES = 12 * 1024 * 1024
+
 
 def load_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_user_behavior(spark, table_path(data_dir, "user_behavior"))
@@ -130,9 +134,19 @@ FROM user_behavior GROUP BY ALL
 """
 
 
+def distinct_records(rows: DataFrame, parts: int) -> DataFrame:
+    """One of each set of equal rows, for tables that hold few copies.
+
+    Rows are dealt to ``parts`` tasks by their values before they are compared. Comparing first would keep nearly
+    every row of a file slice in memory and remove next to nothing.
+    """
+    return rows.repartition(parts, *rows.columns).distinct()
+
+
 def behavior_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log with exact repeated records removed (NULL equals NULL, text compared exactly)."""
-    return load_behavior(spark, data_dir).select(*BEHAVIOR_COLUMNS).distinct()
+    ub = load_behavior(spark, data_dir).select(*BEHAVIOR_COLUMNS)
+    return distinct_records(ub, max(1, -(-input_bytes(ub) // PART_BYTES)))
 
 
 BEHAVIOR_DEDUP_SQL = "SELECT DISTINCT user_id, item_id, category_id, behavior, ts FROM user_behavior"
