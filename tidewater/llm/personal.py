@@ -7,8 +7,9 @@ candidates that a known format confirms, without seeing what confirms them (chec
 plus), from dates, versions, amounts, order numbers and the like. So they also know a card number with a slip or a phone
 number written the local way. Such candidates are neither confirmed nor ordinary: they are scored, but never learned from
 or counted as errors, however common they are. Written examples of both sides join those of the corpus, which may lack one.
-A threshold calibrated on candidates not learned from selects scores at which at least ``precision`` are personal where
-both sides are equally common.
+They learn from every such candidate of the corpus, each form once with its number. The threshold comes from all of them too,
+each scored by trees that learned from the other half: it selects scores at which at least ``precision`` are personal
+where both sides are equally common.
 
 The trees become plain column expressions, so scoring stays in the scan of the documents. Null texts are empty.
 """
@@ -16,6 +17,7 @@ The trees become plain column expressions, so scoring stays in the scan of the d
 from __future__ import annotations
 
 import random
+from math import isqrt
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -85,13 +87,19 @@ def _candidates(text: Column, known: Column) -> Column:
 
 
 def _examples(spark: SparkSession, copies: int = 40) -> DataFrame:
-    """Form and label of the written examples, each with ``copies`` draws of its digits."""
+    """Form and label of the written examples, each with ``copies`` draws of its digits, dealt evenly to both halves."""
     rng = random.Random(0)
-    rows = [("".join(rng.choice("0123456789") if c == "9" else c for c in form), label)
-            for label, forms in ((1.0, PERSONAL_FORMS), (0.0, ORDINARY_FORMS)) for form in forms for _ in range(copies)]
-    found = spark.createDataFrame(rows, "text string, label double")
-    return found.select(F.explode(_candidates(F.col("text"), F.array().cast(SPAN))).alias("c"), "label", "text").select(
-        "c.form.*", "label", F.xxhash64("text").alias("draw"))
+    rows = [("".join(rng.choice("0123456789") if c == "9" else c for c in form), label, k % 2)
+            for label, forms in ((1.0, PERSONAL_FORMS), (0.0, ORDINARY_FORMS)) for form in forms for k in range(copies)]
+    found = spark.createDataFrame(rows, "text string, label double, half int")
+    return found.select(F.explode(_candidates(F.col("text"), F.array().cast(SPAN))).alias("c"), "label", "half").select("c.form.*", "label", "half")
+
+
+def _learn(forms: DataFrame):
+    """Boosted trees over weighted forms."""
+    vectors = VectorAssembler(inputCols=list(FORM), outputCol="features").transform(forms).select("features", "label", "weight")
+    # Places to split come from all rows only as long as these are no more than the square of the bins.
+    return GBTClassifier(maxIter=8, maxDepth=3, maxBins=max(32, isqrt(forms.count()) + 1), seed=0, weightCol="weight").fit(vectors)
 
 
 def _tree(node, form: Column) -> Column:
@@ -106,27 +114,21 @@ def _score(model, form: Column) -> Column:
     return sum((F.lit(w) * _tree(t._java_obj.rootNode(), form) for t, w in zip(model.trees, model.treeWeights)), F.lit(0.0))
 
 
-def find_personal(docs: DataFrame, text: str = "text", precision: float = 0.98, examples: int = 20_000) -> DataFrame:
-    """Add ``personal``: spans (start, end, kind, hit) of personal data; ``kind`` is a place in ``KINDS``.
-
-    The trees learn from about ``examples`` candidates of each side at most, drawn by a hash, and as many calibrate the threshold.
-    """
+def find_personal(docs: DataFrame, text: str = "text", precision: float = 0.98) -> DataFrame:
+    """Add ``personal``: spans (start, end, kind, hit) of personal data; ``kind`` is a place in ``KINDS``."""
     docs = docs.drop(*[c for c in docs.columns if c.lower() == "personal"])
     name = free_name(docs, "personal_candidates")
     marked = docs.withColumn("personal", known_personal(F.coalesce(F.col(text), F.lit(""))))
     marked = marked.withColumn(name, _candidates(F.coalesce(F.col(text), F.lit("")), F.col("personal")))
-    forms = marked.select(F.explode(name).alias("c")).filter("c.label is not null").select("c.form.*", "c.label", F.xxhash64("c.span").alias("draw"))
-    forms = stored(forms.unionByName(_examples(docs.sparkSession)), "personal")
-    share = {r[0]: min(1.0, 2 * examples / r[1]) for r in forms.groupBy("label").count().collect()}
-    drawn = forms.filter(F.pmod("draw", F.lit(1 << 30)) < F.when(F.col("label") == 1, share[1.0]).otherwise(share[0.0]) * (1 << 30))
+    forms = marked.select(F.explode(name).alias("c")).filter("c.label is not null").select(
+        "c.form.*", "c.label", F.pmod(F.xxhash64("c.span"), F.lit(2)).cast("int").alias("half"))
+    forms = stored(forms.unionByName(_examples(docs.sparkSession)).groupBy(*FORM, "label", "half").agg(F.count(F.lit(1)).alias("n")), "personal")
     # Both sides weigh the same, so that neither hides the other by being common.
-    drawn = drawn.withColumn("side", F.pmod(F.shiftright("draw", 32), F.lit(2)))
-    sizes = {(r["side"], r["label"]): r["count"] for r in drawn.groupBy("side", "label").count().collect()}
-    learned, rest = (drawn.filter(F.col("side") == side).withColumn("weight", F.when(F.col("label") == 1, 1 / sizes[side, 1.0]).otherwise(1 / sizes[side, 0.0]))
-                     for side in (0, 1))
-    vectors = VectorAssembler(inputCols=list(FORM), outputCol="features").transform(learned).select("features", "label", "weight")
-    model = GBTClassifier(maxIter=8, maxDepth=3, seed=0, weightCol="weight").fit(vectors)
-    scores = rest.select(F.floor(_score(model, F.struct(*FORM)) * 50).alias("bin"), "label", "weight").groupBy("bin").agg(
+    sides = forms.groupBy("half", "label").agg(F.sum("n").alias("side"))
+    forms = forms.join(F.broadcast(sides), ["half", "label"]).withColumn("weight", F.col("n") / F.col("side"))
+    model, *halves = (_learn(part) for part in (forms, forms.filter("half = 0"), forms.filter("half = 1")))
+    unseen = F.when(F.col("half") == 1, _score(halves[0], F.struct(*FORM))).otherwise(_score(halves[1], F.struct(*FORM)))
+    scores = forms.select(F.floor(unseen * 50).alias("bin"), "label", "weight").groupBy("bin").agg(
         F.sum("weight").alias("n"), F.sum(F.col("label") * F.col("weight")).alias("good"))
     n, good, least = 0.0, 0.0, float("inf")
     for r in sorted(scores.collect(), reverse=True):
